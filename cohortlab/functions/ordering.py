@@ -102,35 +102,50 @@ def group_median(values: DataFrame, keys: list[str], value_col: str,
 
 def running_totals(df: DataFrame, order_col: str, sum_cols: list[str],
                    tie_cols: list[str] | None = None, descending: bool = False,
-                   buckets: int = 64, inclusive: bool = True) -> DataFrame:
-    """Exact running sums of ``sum_cols`` over the whole frame in order of ``order_col``.
+                   buckets: int = 64, inclusive: bool = True,
+                   partition_cols: list[str] | None = None) -> DataFrame:
+    """Exact running sums of ``sum_cols`` in order of ``order_col`` (then ``tie_cols``),
+    over the whole frame or within each group of ``partition_cols``.
 
     Adds ``cum_<c>`` for each summed column (inclusive of the current row
     unless ``inclusive`` is False).  The order column is cut into value-range
-    buckets from approximate quantiles; each bucket is summed and ordered in
-    its own task, and the bucket offsets (one row per bucket) are added back.
-    Rows with a null order value are not allowed.
+    buckets from approximate quantiles (per group); each bucket is summed and
+    ordered in its own task, and bucket offsets (a table of groups x buckets
+    rows) are added back, so no window spans a whole group.  Rows with a null
+    order value are not allowed.
     """
     tie_cols = tie_cols or []
+    parts = list(partition_cols or [])
     key = F.col(order_col)
     sort_key = (-key) if descending else key
     work = df.withColumn("__k", sort_key.cast("double"))
     fractions = [i / buckets for i in range(1, buckets)]
-    bounds = work.agg(F.percentile_approx("__k", fractions, 10000).alias("__b"))
-    work = work.crossJoin(F.broadcast(bounds)) \
-        .withColumn("__bucket", F.size(F.filter("__b", lambda b: b < F.col("__k")))) \
+    grouped = work.groupBy(*parts) if parts else work.groupBy()
+    bounds = grouped.agg(F.percentile_approx("__k", fractions, 10000).alias("__b"))
+    # One row of bounds per group: bounded by the number of groups.
+    joined = work.join(F.broadcast(bounds), parts, "inner") if parts else \
+        work.crossJoin(F.broadcast(bounds))
+    work = joined.withColumn("__bucket", F.size(F.filter("__b", lambda b: b < F.col("__k")))) \
         .drop("__b")
-    totals = work.groupBy("__bucket").agg(*[F.sum(c).alias(f"__t_{c}") for c in sum_cols])
-    wb = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("__bucket", *[
+    totals = work.groupBy(*parts, "__bucket").agg(*[F.sum(c).alias(f"__t_{c}") for c in sum_cols])
+    wb = Window.partitionBy(*parts).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*parts, "__bucket", *[
         F.coalesce(F.sum(f"__t_{c}").over(wb), F.lit(0)).alias(f"__o_{c}") for c in sum_cols])
-    ties = [F.col(t) for t in tie_cols]
     frame_end = Window.currentRow if inclusive else -1
-    w = Window.partitionBy("__bucket").orderBy(F.col("__k"), *ties).rowsBetween(
-        Window.unboundedPreceding, frame_end)
-    with_cum = work.join(F.broadcast(offsets), "__bucket")
-    out = with_cum.select(
+    w = Window.partitionBy(*parts, "__bucket").orderBy(F.col("__k"), *[F.col(t) for t in tie_cols]) \
+        .rowsBetween(Window.unboundedPreceding, frame_end)
+    with_cum = work.join(F.broadcast(offsets), [*parts, "__bucket"])
+    return with_cum.select(
         *df.columns,
         *[(F.coalesce(F.sum(c).over(w), F.lit(0)) + F.col(f"__o_{c}")).alias(f"cum_{c}")
           for c in sum_cols])
-    return out
+
+
+def rank_within(df: DataFrame, partition_cols: list[str], order_col: str, descending: bool = True,
+                tie_cols: list[str] | None = None, out_col: str = "rank") -> DataFrame:
+    """Consecutive 1-based rank within each group by ``order_col`` (ties by ``tie_cols``),
+    computed with bucketed running counts rather than one window per group."""
+    counted = df.withColumn("__one", F.lit(1))
+    ranked = running_totals(counted, order_col, ["__one"], tie_cols=tie_cols, descending=descending,
+                            partition_cols=partition_cols)
+    return ranked.withColumn(out_col, F.col("cum___one").cast("int")).drop("__one", "cum___one")
