@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cohortlab import presets
 from cohortlab.operators import finance, outcomes
-from cohortlab.plans import features as feature_jobs
+from cohortlab.operators.features import cohort_features
 from cohortlab.plans.finance import PAY_COLUMNS
 from cohortlab.session import storage_root
 from cohortlab.sources.tables import load
@@ -73,18 +73,33 @@ def columns_with_role(df: DataFrame, role: str) -> list[str]:
     return [f.name for f in df.schema if f.metadata.get("role") == role]
 
 
-def feature_table(spark: SparkSession, base_dir: str,
-                  threshold: float = presets.DEFAULT_SURPLUS_THRESHOLD) -> DataFrame:
+def load_inputs(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    """The de-duplicated snapshot tables the feature store is built from."""
+    return {"rookies": load(spark, base_dir, "rookies"),
+            "draft_scouting": load(spark, base_dir, "draft_scouting"),
+            "player_info": load(spark, base_dir, "player_info"),
+            "player_record": load(spark, base_dir, "player_record", PAY_COLUMNS),
+            "ratings": load(spark, base_dir, "ratings", ["current_overall"]),
+            "universe_info": load(spark, base_dir, "universe_info")}
+
+
+def feature_table_from(tables: dict[str, DataFrame],
+                       threshold: float = presets.DEFAULT_SURPLUS_THRESHOLD) -> DataFrame:
     """Entry features of entrants of the second through last cohort, joined to their targets."""
-    feats = entrants(feature_jobs.cohort_features_table(spark, base_dir))
-    targets = player_targets(
-        load(spark, base_dir, "player_record", PAY_COLUMNS), load(spark, base_dir, "universe_info"),
-        load(spark, base_dir, "ratings", ["current_overall"]), load(spark, base_dir, "player_info"),
-        threshold)
+    feats = entrants(cohort_features(tables["rookies"], tables["draft_scouting"],
+                                     tables["player_info"].select("player_id", "year", "year_born")))
+    targets = player_targets(tables["player_record"], tables["universe_info"], tables["ratings"],
+                             tables["player_info"], threshold)
     joined = label_targets(feats.join(targets, "player_id", "left"), threshold)
     return with_roles(joined)
 
 
+def feature_table(spark: SparkSession, base_dir: str,
+                  threshold: float = presets.DEFAULT_SURPLUS_THRESHOLD) -> DataFrame:
+    """The feature store's rows computed from the snapshot tables under ``base_dir``."""
+    return feature_table_from(load_inputs(spark, base_dir), threshold)
+
+
 def data_identity(spark: SparkSession, base_dir: str, tables=STORE_INPUTS) -> list:
     """Paths, sizes and modification times of the input files (one small row per file)."""
     paths = [f"{base_dir.rstrip('/')}/{t}.parquet" for t in tables]
