@@ -28,19 +28,21 @@ def age_features(entrants: DataFrame, info: DataFrame) -> DataFrame:
     return joined.withColumn("age", age).withColumn("age_squared", age * age).drop("year_born")
 
 
-def peer_zscores(df: DataFrame, cols=presets.PEER_Z_COLUMNS, keys=("year", "position_group"),
-                 lower_is_better=presets.LOWER_IS_BETTER) -> DataFrame:
-    """(x - peer mean) / peer sample std per (period, group) as ``<col>_z``.
-
-    Null unless the std is positive; negated where lower raw values are better.
-    Peer statistics are an aggregate (one row per group) broadcast back, so a
-    large group is never gathered into one task.
-    """
-    keys = list(keys)
+def peer_statistics(df: DataFrame, cols=presets.PEER_Z_COLUMNS,
+                    keys=("year", "position_group")) -> DataFrame:
+    """Mean and sample std of each column per peer group (one row per group)."""
     present = [c for c in cols if c in df.columns]
-    stats = df.groupBy(*keys).agg(
+    return df.groupBy(*keys).agg(
         *[F.avg(c).alias(f"__m_{c}") for c in present],
         *[F.stddev_samp(c).alias(f"__s_{c}") for c in present])
+
+
+def apply_peer_zscores(df: DataFrame, stats: DataFrame, cols=presets.PEER_Z_COLUMNS,
+                       keys=("year", "position_group"),
+                       lower_is_better=presets.LOWER_IS_BETTER) -> DataFrame:
+    """``<col>_z`` against the given peer statistics (see ``peer_statistics``)."""
+    keys = list(keys)
+    present = [c for c in cols if c in df.columns]
     joined = null_safe_join(df, stats, keys, "left", broadcast_right=True)
     zs = {}
     for c in present:
@@ -50,6 +52,17 @@ def peer_zscores(df: DataFrame, cols=presets.PEER_Z_COLUMNS, keys=("year", "posi
     return joined.withColumns(zs).drop(*drop)
 
 
+def peer_zscores(df: DataFrame, cols=presets.PEER_Z_COLUMNS, keys=("year", "position_group"),
+                 lower_is_better=presets.LOWER_IS_BETTER) -> DataFrame:
+    """(x - peer mean) / peer sample std per (period, group) as ``<col>_z``.
+
+    Null unless the std is positive; negated where lower raw values are better.
+    Peer statistics are an aggregate (one row per group) broadcast back, so a
+    large group is never gathered into one task.
+    """
+    return apply_peer_zscores(df, peer_statistics(df, cols, keys), cols, keys, lower_is_better)
+
+
 def range_features(scouting: DataFrame, skills=presets.SCOUTING_SKILLS) -> DataFrame:
     """Scouting low/high pairs to width (``delta_``) and midpoint (``mean_``)."""
     pairs = [s for s in skills if f"low_{s}" in scouting.columns and f"high_{s}" in scouting.columns]

@@ -421,3 +421,41 @@ def learning_curves(spark: SparkSession, base_dir: str, n_iter: int = 10,
                                           assembled.where(F.col("fold") == 0), loss, n_iter)
         out += [(loss, it, tr, va) for it, tr, va in curve]
     return spark.createDataFrame(out, "loss string, iteration int, train_loss double, valid_loss double")
+
+
+def best_alternative_group(spark: SparkSession, base_dir: str,
+                           transitions: dict | None = None) -> DataFrame:
+    """Score each entrant as if in every eligible position group and report the best.
+
+    Each entrant is copied into its eligible groups (a bounded fan-out from the
+    transition table); peer z-scores are recomputed against the new group's
+    statistics for the same period, skill masks follow the new group, and both
+    models score every copy.  Value is P(success) x max(conditional value, 0);
+    gain is the best copy's value minus the entrant's own.
+    """
+    transitions = transitions or presets.GROUP_TRANSITIONS
+    entrants = cohort_features_table(spark, base_dir)
+    raw = feat.sentinel_to_null(load(spark, base_dir, "rookies"))
+    stats = feat.peer_statistics(raw)
+    pairs = [(src, dst) for src, dsts in transitions.items() for dst in dsts]
+    moves = spark.createDataFrame(pairs, "position_group string, candidate string")
+    # The transition table is a fixed list of group pairs.
+    expanded = entrants.join(F.broadcast(moves), "position_group", "left") \
+        .withColumn("candidate", F.coalesce("candidate", "position_group")) \
+        .withColumn("original_group", F.col("position_group"))
+    z_cols = [f"{c}_z" for c in presets.PEER_Z_COLUMNS]
+    copies = expanded.drop(*z_cols).withColumn("position_group", F.col("candidate"))
+    copies = feat.apply_peer_zscores(copies, stats)
+    keep = KEYS + ["original_group", "candidate"]
+    probs = probabilities(train_classifier(spark, base_dir), copies, keep)
+    values = conditional_values(train_regressor(spark, base_dir), copies, keep)
+    scored = probs.join(values, keep).withColumn(
+        "value", F.col("probability") * F.greatest(F.col("conditional_value"), F.lit(0.0)))
+    best = scored.groupBy(*KEYS).agg(
+        F.first("original_group").alias("original_group"),
+        F.max_by(F.struct("candidate", "value"), F.struct("value", F.col("candidate"))).alias("__b"),
+        F.max(F.when(F.col("candidate").eqNullSafe(F.col("original_group")), F.col("value")))
+        .alias("original_value"))
+    return best.select(*KEYS, "original_group", F.col("__b.candidate").alias("best_group"),
+                       "original_value", F.col("__b.value").alias("best_value"),
+                       (F.col("__b.value") - F.col("original_value")).alias("gain"))

@@ -131,3 +131,17 @@ DEFAULT_RECALL_FLOOR = 0.95
 DEFAULT_SURPLUS_THRESHOLD = 0.0
 CENSOR_BUFFER = 20
 TEST_SHARE = 0.2
+
+# Position groups an entrant may be re-evaluated in (own group first); groups not
+# listed stay where they are.
+GROUP_TRANSITIONS = {
+    "T": ["T", "G", "C"],
+    "G": ["G", "C"],
+    "C": ["C"],
+    "DE": ["DE", "DT"],
+    "DT": ["DT"],
+    "CB": ["CB", "S"],
+    "S": ["S"],
+    "OLB": ["OLB", "ILB"],
+    "ILB": ["ILB"],
+}

@@ -83,3 +83,15 @@ def test_glm_and_design(spark, sf001):
     dm = training.design_matrix(spark, sf001)
     feats = {r.feature for r in dm.select("feature").distinct().collect()}
     assert {"grade", "weight", "dash_z"} <= feats and "position_group=C" not in feats
+
+
+def test_best_alternative_group(spark, sf001, classifier):
+    out = training.best_alternative_group(spark, sf001)
+    rows = out.collect()
+    assert len({(r.player_id, r.year) for r in rows}) == len(rows)
+    for r in rows:
+        assert r.best_value >= r.original_value - 1e-12 and r.gain >= -1e-12
+        if r.original_group in ("C", "QB", "K"):
+            assert r.best_group == r.original_group
+        if r.original_group == "T":
+            assert r.best_group in ("T", "G", "C")
