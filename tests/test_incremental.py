@@ -54,3 +54,20 @@ def test_ingest_is_idempotent(spark, sf0001, scratch_dir):
     landed = spark.read.parquet(store + "/player_record").groupBy("year").count()
     assert _bag(raw, ["year", "count"]) == _bag(landed.select(F.col("year").cast("smallint"), "count"),
                                                 ["year", "count"])
+
+
+def test_refresh_version_equals_build_as_of(spark, sf0001, scratch_dir):
+    tables = datasets.load_inputs(spark, sf0001)
+    from cohortlab.streaming.incremental import feature_store_refresh
+    got = feature_store_refresh(spark, tables, scratch_dir + "/r", periods=list(range(2101, 2121)))
+    want = datasets.feature_table_from({k: v.where(F.col("year") <= 2120) for k, v in tables.items()})
+    cols = datasets.STORE_COLUMNS
+    g = sorted(tuple(r) for r in got.select(*cols).collect())
+    w = sorted(tuple(r) for r in want.select(*cols).collect())
+    assert len(g) == len(w)
+    for a, b in zip(g, w):
+        assert a[:3] == b[:3] and a[4] == b[4] and a[7] == b[7]
+        assert all(abs(x - y) < 1e-9 for x, y in ((a[3], b[3]), (a[5], b[5]), (a[6], b[6])))
+    again = feature_store_refresh(spark, tables, scratch_dir + "/r", periods=list(range(2101, 2141)))
+    full = datasets.feature_table_from(tables)
+    assert again.count() == full.count()
