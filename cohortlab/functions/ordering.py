@@ -40,19 +40,18 @@ def value_at_position(values: DataFrame, keys: list[str], value_col: str,
     in ascending order of ``value_col`` within its key group of ``values``.
 
     Positions outside 1..n give no value (null).  Groups are compared
-    null-safely.  Only distinct values per group are sorted.
+    null-safely.  Only distinct values per group are ordered, and their
+    cumulative counts come from range-bucketed running totals, so neither a
+    large group nor a value repeated many times lands whole in one task.
     """
     counts = values.groupBy(*keys, value_col).agg(F.count(F.lit(1)).alias("__c"))
-    w = Window.partitionBy(*keys).orderBy(value_col).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    cum = counts.withColumn("__cum", F.sum("__c").over(w)) \
+    cum = running_totals(counts, value_col, ["__c"], partition_cols=keys) \
+        .withColumnRenamed("cum___c", "__cum") \
         .withColumn("__prev", F.col("__cum") - F.col("__c"))
     hits = null_safe_join(cum, positions, keys, "inner") \
         .where((F.col("__prev") < F.col(pos_col)) & (F.col(pos_col) <= F.col("__cum")))
-    hits = hits.select(*keys, pos_col, F.col(value_col).alias(out_col),
-                       *[c for c in positions.columns if c not in keys and c != pos_col])
-    return null_safe_join(positions, hits.select(*keys, pos_col, out_col), keys + [pos_col],
-                          "left")
+    hits = hits.select(*keys, pos_col, F.col(value_col).alias(out_col))
+    return null_safe_join(positions, hits, keys + [pos_col], "left")
 
 
 def group_quantiles(values: DataFrame, keys: list[str], value_col: str,
@@ -111,8 +110,11 @@ def running_totals(df: DataFrame, order_col: str, sum_cols: list[str],
     unless ``inclusive`` is False).  The order column is cut into value-range
     buckets from approximate quantiles (per group); each bucket is summed and
     ordered in its own task, and bucket offsets (a table of groups x buckets
-    rows) are added back, so no window spans a whole group.  Rows with a null
-    order value are not allowed.
+    rows) are added back, so no window spans a whole group.  A single value
+    that fills more than one bucket (a hot tie) is split again by ranges of
+    the first tie column when that column is numeric.  ``partition_cols``
+    must have a bounded number of groups; rows with a null order value are
+    not allowed.
     """
     tie_cols = tie_cols or []
     parts = list(partition_cols or [])
@@ -123,24 +125,61 @@ def running_totals(df: DataFrame, order_col: str, sum_cols: list[str],
     grouped = work.groupBy(*parts) if parts else work.groupBy()
     bounds = grouped.agg(F.percentile_approx("__k", fractions, 10000).alias("__b"))
     # One row of bounds per group: bounded by the number of groups.
-    joined = work.join(F.broadcast(bounds), parts, "inner") if parts else \
+    joined = null_safe_join(work, bounds, parts, "inner", broadcast_right=True) if parts else \
         work.crossJoin(F.broadcast(bounds))
-    work = joined.withColumn("__bucket", F.size(F.filter("__b", lambda b: b < F.col("__k")))) \
-        .drop("__b")
-    totals = work.groupBy(*parts, "__bucket").agg(*[F.sum(c).alias(f"__t_{c}") for c in sum_cols])
-    wb = Window.partitionBy(*parts).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*parts, "__bucket", *[
+    work = joined.withColumn("__bucket", F.size(F.filter("__b", lambda b: b < F.col("__k"))))
+    if tie_cols and _is_numeric(dict(df.dtypes).get(tie_cols[0], "")):
+        work = _split_hot_ties(work, bounds, parts, tie_cols[0], fractions)
+    else:
+        work = work.withColumn("__sub", F.lit(0))
+    work = work.drop("__b")
+    totals = work.groupBy(*parts, "__bucket", "__sub") \
+        .agg(*[F.sum(c).alias(f"__t_{c}") for c in sum_cols])
+    wb = Window.partitionBy(*parts).orderBy("__bucket", "__sub") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*parts, "__bucket", "__sub", *[
         F.coalesce(F.sum(f"__t_{c}").over(wb), F.lit(0)).alias(f"__o_{c}") for c in sum_cols])
     frame_end = Window.currentRow if inclusive else -1
-    w = Window.partitionBy(*parts, "__bucket").orderBy(F.col("__k"), *[F.col(t) for t in tie_cols]) \
+    w = Window.partitionBy(*parts, "__bucket", "__sub") \
+        .orderBy(F.col("__k"), *[F.col(t) for t in tie_cols]) \
         .rowsBetween(Window.unboundedPreceding, frame_end)
-    with_cum = work.join(F.broadcast(offsets), [*parts, "__bucket"])
+    # One row per group and (sub-)bucket: bounded by the number of groups times buckets squared.
+    with_cum = null_safe_join(work, offsets, [*parts, "__bucket", "__sub"], "inner",
+                              broadcast_right=True)
     return with_cum.select(
         *df.columns,
         *[(F.coalesce(F.sum(c).over(w), F.lit(0)) + F.col(f"__o_{c}")).alias(f"cum_{c}")
           for c in sum_cols])
 
 
+def _is_numeric(type_name: str) -> bool:
+    return type_name in ("tinyint", "smallint", "int", "bigint", "float", "double") \
+        or type_name.startswith("decimal")
+
+
+def _split_hot_ties(work: DataFrame, bounds: DataFrame, parts: list[str], tie: str,
+                    fractions: list[float]) -> DataFrame:
+    """Adds ``__sub``: 0 for most rows; for rows whose order value repeats across
+    more than one bucket bound (a value holding more than one bucket's share of
+    its group), 1 + the range of ``tie`` they fall in.
+
+    Within a bucket, all other rows order strictly before the hot value, so
+    (bucket, sub) stays consistent with the order by (value, tie).  At most
+    half of the bounds can be hot per group, so both side tables stay small.
+    """
+    hot = bounds.select(*parts, F.explode("__b").alias("__k")) \
+        .groupBy(*parts, "__k").agg(F.count(F.lit(1)).alias("__reps")) \
+        .where(F.col("__reps") > 1).drop("__reps")
+    hot_rows = null_safe_join(work.select(*parts, "__k", tie), hot, parts + ["__k"], "inner",
+                              broadcast_right=True)
+    sub_bounds = hot_rows.groupBy(*parts, "__k").agg(
+        F.percentile_approx(F.col(tie).cast("double"), fractions, 10000).alias("__sb"))
+    marked = null_safe_join(work, sub_bounds, parts + ["__k"], "left", broadcast_right=True)
+    sub = F.when(F.col("__sb").isNull(), F.lit(0)).otherwise(
+        F.lit(1) + F.size(F.filter("__sb", lambda b: b < F.col(tie).cast("double"))))
+    return marked.withColumn("__sub", sub).drop("__sb")
+
+
 def rank_within(df: DataFrame, partition_cols: list[str], order_col: str, descending: bool = True,
                 tie_cols: list[str] | None = None, out_col: str = "rank") -> DataFrame:
     """Consecutive 1-based rank within each group by ``order_col`` (ties by ``tie_cols``),

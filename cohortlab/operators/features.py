@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab import presets
 from cohortlab.functions.expressions import matches_any
-from cohortlab.functions.ordering import null_safe_join
+from cohortlab.functions.ordering import null_safe_join, running_totals
 
 
 def sentinel_to_null(df: DataFrame, cols=presets.UNMEASURED_ZERO_COLUMNS, sentinel=0) -> DataFrame:
@@ -149,20 +149,30 @@ def bucket_rare(df: DataFrame, col: str = "college", min_count: int = 10,
     return joined.withColumn(out_col, bucket).drop("__n")
 
 
+def utf8_prefix_key(value: Column, width: int = 6) -> Column:
+    """The first ``width`` bytes of ``value``'s UTF-8 encoding as a non-negative number
+    (zero-padded), so numeric order agrees with byte order up to ties."""
+    head = F.hex(F.substring(F.encode(value, "UTF-8"), 1, width))
+    return F.conv(F.rpad(head, 2 * width, "0"), 16, 10).cast("long")
+
+
 def category_domains(df: DataFrame, cols: list[str]) -> DataFrame:
     """Sorted distinct non-null values of each text column with their 0-based ordinal.
 
-    Strings compare by UTF-8 bytes.  One window per column over its distinct
-    values (a column's domain, not its rows).
+    Strings compare by UTF-8 bytes.  The ordinal is a running count over a
+    column's distinct values, split into ranges of a numeric byte prefix (ties
+    broken by the full value), so no column's domain is ordered in one task.
     """
     stacked = None
     for c in cols:
         part = df.select(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) \
             .where(F.col("value").isNotNull())
         stacked = part if stacked is None else stacked.unionByName(part)
-    distinct = stacked.distinct()
-    w = Window.partitionBy("column_name").orderBy("value")
-    return distinct.withColumn("ordinal", (F.row_number().over(w) - 1).cast("int"))
+    distinct = stacked.distinct().withColumn("__prefix", utf8_prefix_key(F.col("value"))) \
+        .withColumn("__one", F.lit(1))
+    counted = running_totals(distinct, "__prefix", ["__one"], tie_cols=["value"],
+                             partition_cols=["column_name"])
+    return counted.select("column_name", "value", (F.col("cum___one") - 1).cast("int").alias("ordinal"))
 
 
 def select_features(columns: list[str], include=("*",), exclude=()) -> list[str]:

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab import presets
-from cohortlab.functions.ordering import group_median, null_safe_join, value_at_position
+from cohortlab.functions.ordering import (group_median, null_safe_join, running_totals,
+                                          value_at_position)
 
 GROUP_KEYS = ["year", "position_group"]
 
@@ -113,11 +114,11 @@ def hybrid_rates(seasons: DataFrame, low_groups=presets.LOW_SCORER_GROUPS,
 
     others = played.where(~is_low)
     exposure_counts = others.groupBy(*GROUP_KEYS, "exposure").agg(F.count(F.lit(1)).alias("__c"))
-    w_cum = Window.partitionBy(*GROUP_KEYS).orderBy("exposure").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    ranked = exposure_counts.withColumn("__cum", F.sum("__c").over(w_cum)) \
-        .withColumn("__n", F.sum("__c").over(Window.partitionBy(*GROUP_KEYS))) \
-        .withColumn("__r", F.col("__cum") - F.col("__c") + 1)
+    sizes = exposure_counts.groupBy(*GROUP_KEYS).agg(F.sum("__c").alias("__n"))
+    # Ascending min-rank of each distinct exposure: running counts in range buckets.
+    cum = running_totals(exposure_counts, "exposure", ["__c"], partition_cols=GROUP_KEYS)
+    ranked = null_safe_join(cum, sizes, GROUP_KEYS, "inner") \
+        .withColumn("__r", F.col("cum___c") - F.col("__c") + 1)
     frac = F.col("__r") / F.col("__n")
     band = ranked.where((frac > rank_band[0]) & (frac <= rank_band[1])) \
         .select(*GROUP_KEYS, "exposure")

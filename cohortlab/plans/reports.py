@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.functions.ordering import group_quantiles, null_safe_join
+from cohortlab.functions.ordering import group_quantiles, null_safe_join, running_totals
 from cohortlab.operators import finance, outcomes
 from cohortlab.plans import finance as finance_jobs
 from cohortlab.sources.tables import load
@@ -94,7 +94,9 @@ def tier_premium(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean cap share of a group's top quarter of earners minus that of its second quarter.
 
     Percent ranks (descending, average rank for ties) are computed per
-    (period, group) on share value counts, so only distinct shares are sorted.
+    (period, group) on share value counts, so only distinct shares are sorted,
+    and the running counts are split into share-range buckets, so a large
+    group is never ordered in one task.
     """
     records = load(spark, base_dir, "player_record", ["position_group", "salary_year_1",
                                                       "bonus_year_1"])
@@ -102,11 +104,11 @@ def tier_premium(spark: SparkSession, base_dir: str) -> DataFrame:
         .where(F.col("share") > 0)
     keys = ["year", "position_group"]
     counts = shares.groupBy(*keys, "share").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy(*keys).orderBy(F.desc("share")).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    ranked = counts.withColumn("cum", F.sum("c").over(w)) \
-        .withColumn("n", F.sum("c").over(Window.partitionBy(*keys))) \
-        .withColumn("pct", ((F.col("cum") - F.col("c")) + (F.col("c") + 1) / 2) / F.col("n"))
+    sizes = counts.groupBy(*keys).agg(F.sum("c").alias("n"))
+    # Running counts in descending share order, one range bucket per task.
+    cum = running_totals(counts, "share", ["c"], descending=True, partition_cols=keys)
+    ranked = null_safe_join(cum, sizes, keys, "inner") \
+        .withColumn("pct", ((F.col("cum_c") - F.col("c")) + (F.col("c") + 1) / 2) / F.col("n"))
     top = F.col("pct") <= 0.25
     second = (F.col("pct") > 0.25) & (F.col("pct") <= 0.5)
     out = ranked.groupBy("position_group").agg(

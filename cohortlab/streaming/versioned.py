@@ -30,11 +30,14 @@ def write_version(df: DataFrame, root: str, version: int, info: dict | None = No
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    payload = dict(info or {}, version=version, path=path)
-    spark = df.sparkSession
+    write_pointer(df.sparkSession, root, dict(info or {}, version=version, path=path))
+    return path
+
+
+def write_pointer(spark: SparkSession, root: str, payload: dict) -> None:
+    """Replace the pointer that tells readers which complete version to read."""
     spark.createDataFrame([(json.dumps(payload, sort_keys=True),)], "value string") \
         .coalesce(1).write.mode("overwrite").text(f"{root.rstrip('/')}/_pointer")
-    return path
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame | None:
@@ -46,18 +49,22 @@ def upsert(current: DataFrame | None, incoming: DataFrame, keys: list[str],
            newer: str | None = None) -> DataFrame:
     """Rows of ``incoming`` replace rows of ``current`` with the same keys.
 
-    With ``newer`` (an ordering column), an incoming row only replaces a
-    stored row that is not newer than it, so replaying an old batch is a
-    no-op.  The merge is a join on the keys: no key's rows meet in one task
-    beyond its own two rows.
+    With ``newer`` (an ordering column), a row only replaces a stored row
+    that is not newer than it, and among several incoming rows of one key
+    the newest wins, so replaying an old batch is a no-op and a batch may
+    span several periods.  The merge is an aggregation by key whose partial
+    (map-side) half already keeps one row per key and partition, so no
+    key's rows meet in one task beyond one row per input partition.
     """
-    if current is None:
-        return incoming
     if newer is None:
+        if current is None:
+            return incoming
         return current.join(incoming.select(*keys), keys, "left_anti").unionByName(incoming)
-    both = current.withColumn("__src", F.lit(0)).unionByName(incoming.withColumn("__src", F.lit(1)))
+    both = incoming.withColumn("__src", F.lit(1))
+    if current is not None:
+        both = current.withColumn("__src", F.lit(0)).unionByName(both)
     winner = both.groupBy(*keys).agg(
         F.max_by(F.struct(*[c for c in both.columns if c not in keys]),
                  F.struct(F.col(newer), F.col("__src"))).alias("__row"))
-    cols = [c for c in current.columns if c not in keys]
+    cols = [c for c in (current if current is not None else incoming).columns if c not in keys]
     return winner.select(*keys, *[F.col(f"__row.{c}").alias(c) for c in cols])

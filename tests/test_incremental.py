@@ -71,3 +71,20 @@ def test_refresh_version_equals_build_as_of(spark, sf0001, scratch_dir):
     again = feature_store_refresh(spark, tables, scratch_dir + "/r", periods=list(range(2101, 2141)))
     full = datasets.feature_table_from(tables)
     assert again.count() == full.count()
+    # A merged period writes only new entrants and entrants whose targets moved.
+    log = spark.read.parquet(scratch_dir + "/r/store")
+    assert 0 < log.where(F.col("as_of") == 2140).count() < full.count()
+
+
+def test_upsert_catch_up_equals_period_by_period(spark, sf0001, scratch_dir):
+    from cohortlab.streaming.incremental import career_outcome_upsert
+    info = load(spark, sf0001, "player_info")
+    stepwise = career_outcome_upsert(spark, info, scratch_dir + "/steps", one_pass=False)
+    assert versioned.read_pointer(spark, scratch_dir + "/steps")["merged"] == [2140]
+    # First a catch-up to 2120, then the rest: a restart resumes after 2120.
+    career_outcome_upsert(spark, info, scratch_dir + "/catch", periods=list(range(2101, 2121)))
+    assert versioned.read_pointer(spark, scratch_dir + "/catch")["period"] == 2120
+    caught = career_outcome_upsert(spark, info, scratch_dir + "/catch")
+    assert versioned.read_pointer(spark, scratch_dir + "/catch")["merged"] == list(range(2121, 2141))
+    cols = stepwise.columns
+    assert _bag(stepwise, cols) == _bag(caught, cols) == _bag(career_outcomes(info), cols)
