@@ -21,14 +21,21 @@ EPS = 1e-10
 def fit_logistic(df: DataFrame, features: list[str], label: str = "y", reg: float = 0.0,
                  weight: str | None = None) -> tuple[list[float], float]:
     """Maximum-likelihood logistic regression (L2 strength ``reg`` on the mean log loss,
-    intercept unpenalised); returns (coefficients, intercept)."""
-    data = VectorAssembler(inputCols=features, outputCol="__x").transform(df) \
-        .select("__x", F.col(label).cast("double").alias("__y"),
-                *([F.col(weight).alias("__w")] if weight else []))
-    lr = LogisticRegression(featuresCol="__x", labelCol="__y", regParam=reg, elasticNetParam=0.0,
-                            standardization=False, maxIter=200, tol=1e-12)
-    if weight:
-        lr = lr.setWeightCol("__w")
+    intercept unpenalised); returns (coefficients, intercept).
+
+    Rows are first collapsed to distinct (features, label) with summed
+    weights, which leaves the weighted mean log loss unchanged, so every
+    optimiser pass reads the distinct rows only (few, for scores taking few
+    values).
+    """
+    rows = df.select(*[F.col(c).cast("double").alias(c) for c in features],
+                     F.col(label).cast("double").alias("__y"),
+                     (F.col(weight).cast("double") if weight else F.lit(1.0)).alias("__w0"))
+    grouped = rows.groupBy(*features, "__y").agg(F.sum("__w0").alias("__w"))
+    data = VectorAssembler(inputCols=features, outputCol="__x").transform(grouped) \
+        .select("__x", "__y", "__w")
+    lr = LogisticRegression(featuresCol="__x", labelCol="__y", weightCol="__w", regParam=reg,
+                            elasticNetParam=0.0, standardization=False, maxIter=200, tol=1e-12)
     model = lr.fit(data)
     return [float(v) for v in model.coefficients.toArray()], float(model.intercept)
 

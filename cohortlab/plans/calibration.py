@@ -9,6 +9,7 @@ from cohortlab.operators import calibration as cal
 from cohortlab.operators import metrics
 from cohortlab.operators.folds import assign_folds
 from cohortlab.plans.datasets import scored_entrants
+from cohortlab.session import run_concurrently
 
 
 def _rows(spark, base_dir):
@@ -52,8 +53,8 @@ def calibration_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 def calibrator_comparison(spark: SparkSession, base_dir: str, k: int = 5, seed: int = 42) -> DataFrame:
     """Five-fold Brier score and audit of raw, beta, Platt and isotonic calibration."""
     rows = assign_folds(_rows(spark, base_dir), k, seed).persist()
-    results = []
-    for fold in range(k):
+
+    def fold_results(fold):
         train = rows.where(F.col("fold") != fold)
         test = rows.where(F.col("fold") == fold)
         variants = {
@@ -62,9 +63,15 @@ def calibrator_comparison(spark: SparkSession, base_dir: str, k: int = 5, seed:
             "platt": cal.apply_platt(test, cal.fit_platt(train)),
             "isotonic": cal.apply_isotonic(test, cal.fit_isotonic(train)),
         }
+        out = []
         for method, scored in variants.items():
             audit = cal.calibration_audit(scored.select("y", F.col("calibrated").alias("p"))).first()
-            results.append((method, fold, float(audit["brier"]), audit["intercept"], audit["slope"]))
+            out.append((method, fold, float(audit["brier"]), audit["intercept"], audit["slope"]))
+        return out
+
+    # Folds are independent: their fits run as concurrent Spark jobs.
+    per_fold = run_concurrently(spark, [lambda f=fold: fold_results(f) for fold in range(k)])
+    results = [r for part in per_fold for r in part]
     rows.unpersist()
     table = spark.createDataFrame(results, "method string, fold int, brier double, "
                                            "intercept double, slope double")

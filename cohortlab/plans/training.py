@@ -29,7 +29,7 @@ from cohortlab.operators.contract import FeatureContract
 from cohortlab.operators.folds import assign_folds
 from cohortlab.plans import datasets
 from cohortlab.plans.features import assign_split, cohort_features_table, split_bounds
-from cohortlab.session import ensure_checkpoint_dir, fresh_location, storage_root
+from cohortlab.session import ensure_checkpoint_dir, fresh_location, run_concurrently, storage_root
 from cohortlab.sources.tables import load
 
 KEYS = ["player_id", "year"]
@@ -103,6 +103,17 @@ def _contract(numeric, categorical):
                            + ["split"])
 
 
+def fit_folds_and_final(pipeline: Pipeline, frame: DataFrame, k: int) -> list[PipelineModel]:
+    """One model per fold (fitted without that fold) and a final model on all rows.
+
+    The k + 1 fits are independent, so they are submitted together as
+    concurrent Spark jobs; each fit is seeded, so the models do not depend on
+    the order in which the jobs run.
+    """
+    tasks = [lambda f=fold: pipeline.fit(frame.where(F.col("fold") != f)) for fold in range(k)]
+    return run_concurrently(frame.sparkSession, tasks + [lambda: pipeline.fit(frame)])
+
+
 def train_classifier(spark: SparkSession, base_dir: str, root: str | None = None,
                      params: dict | None = None, k: int = 5, seed: int = presets.DEFAULT_SEED,
                      floor: float = presets.DEFAULT_RECALL_FLOOR, exclude=None) -> ModelRun:
@@ -122,9 +133,9 @@ def train_classifier(spark: SparkSession, base_dir: str, root: str | None = None
                                numeric, categorical, keep=KEYS + ["label"])
     frame = assign_folds(models.balanced_weights(frame), k, seed, "label").checkpoint()
     pipeline = models.classifier_pipeline(numeric, categorical, params=params)
+    *fold_models, final = fit_folds_and_final(pipeline, frame, k)
     parts = []
-    for fold in range(k):
-        fitted = pipeline.fit(frame.where(F.col("fold") != fold))
+    for fold, fitted in enumerate(fold_models):
         scored = models.positive_probability(fitted.transform(frame.where(F.col("fold") == fold)),
                                              "oof_prob_raw")
         parts.append(scored.select(*KEYS, "fold", F.col("label").cast("int").alias("y_true"),
@@ -147,7 +158,6 @@ def train_classifier(spark: SparkSession, base_dir: str, root: str | None = None
     for a in aucs[1:]:
         auc = auc.unionByName(a)
     per_fold.join(auc, "fold").write.mode("overwrite").parquet(f"{run.path}/fold_metrics")
-    final = pipeline.fit(frame)
     final.write().overwrite().save(f"{run.path}/model")
     write_json(spark, f"{run.path}/metadata", {
         "contract": _contract(numeric, categorical).to_json(), "beta": beta,
@@ -176,9 +186,9 @@ def train_regressor(spark: SparkSession, base_dir: str, root: str | None = None,
         numeric, categorical, keep=KEYS + ["label", "y_true"])
     frame = assign_folds(frame, k, seed).checkpoint()
     pipeline = models.regressor_pipeline(numeric, categorical, params=params)
+    *fold_models, final = fit_folds_and_final(pipeline, frame, k)
     parts = []
-    for fold in range(k):
-        fitted = pipeline.fit(frame.where(F.col("fold") != fold))
+    for fold, fitted in enumerate(fold_models):
         scored = fitted.transform(frame.where(F.col("fold") == fold))
         parts.append(scored.select(*KEYS, "fold", "y_true",
                                    F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("oof_pred")))
@@ -192,7 +202,6 @@ def train_regressor(spark: SparkSession, base_dir: str, root: str | None = None,
                                        F.sqrt(F.avg(err * err)).alias("rmse"),
                                        F.avg(F.abs(err)).alias("mae"))
     per_fold.write.mode("overwrite").parquet(f"{run.path}/fold_metrics")
-    final = pipeline.fit(frame)
     final.write().overwrite().save(f"{run.path}/model")
     write_json(spark, f"{run.path}/metadata", {
         "contract": _contract(numeric, categorical).to_json(), "target": "log1p",
@@ -381,16 +390,21 @@ def parameter_search(spark: SparkSession, base_dir: str, trials: int = 3,
     """Seeded random search over regressor settings scored by out-of-fold RMSE."""
     rng = random.Random(seed)
     space = space or SEARCH_SPACE
-    records = []
-    for trial in range(1, trials + 1):
-        settings = sample_settings(space, rng)
+    # Settings are drawn up front in trial order, so the seed fixes every trial.
+    drawn = [sample_settings(space, rng) for _ in range(trials)]
+
+    def run_trial(trial, settings):
         exclude = list(presets.DEFAULT_ABLATION_EXCLUDE)
         if settings.get("drop_scouting_means"):
             exclude.append("mean_*")
         params = {k: v for k, v in settings.items() if k != "drop_scouting_means"}
         run = train_regressor(spark, base_dir, params=params, exclude=exclude)
         score_value = run.fold_metrics().agg(F.avg("rmse")).first()[0]
-        records.append((trial, json.dumps(settings, sort_keys=True), float(score_value), run.path))
+        return trial, json.dumps(settings, sort_keys=True), float(score_value), run.path
+
+    # Trials are independent and run as concurrent Spark jobs.
+    records = run_concurrently(spark, [lambda t=t, st=st: run_trial(t, st)
+                                for t, st in enumerate(drawn, start=1)])
     better = (lambda a, b: a < b) if direction == "minimize" else (lambda a, b: a > b)
     best, champion, rows = None, None, []
     for trial, text, value, path in records:
@@ -415,11 +429,11 @@ def learning_curves(spark: SparkSession, base_dir: str, n_iter: int = 10,
                                numeric, categorical, keep=KEYS + ["label"])
     prep = Pipeline(stages=models.regressor_pipeline(numeric, categorical).getStages()[:-1])
     assembled = assign_folds(prep.fit(frame).transform(frame), 5).checkpoint()
-    out = []
-    for loss in losses:
-        _, _, curve = models.newton_boost(assembled.where(F.col("fold") != 0),
-                                          assembled.where(F.col("fold") == 0), loss, n_iter)
-        out += [(loss, it, tr, va) for it, tr, va in curve]
+    train, valid = assembled.where(F.col("fold") != 0), assembled.where(F.col("fold") == 0)
+    curves = run_concurrently(
+        spark, [lambda loss=loss: models.newton_boost(train, valid, loss, n_iter)[2]
+                for loss in losses])
+    out = [(loss, it, tr, va) for loss, curve in zip(losses, curves) for it, tr, va in curve]
     return spark.createDataFrame(out, "loss string, iteration int, train_loss double, valid_loss double")
 
 

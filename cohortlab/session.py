@@ -62,3 +62,24 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def fresh_location(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared storage root for one run's output."""
     return f"{storage_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def run_concurrently(spark: SparkSession, tasks: list, parallelism: int | None = None) -> list:
+    """Run independent Spark jobs (model fits, evaluations) from a thread pool.
+
+    Each task is a function of no arguments; results come back in task order.
+    Spark schedules the jobs of all threads together, so many small jobs
+    (one per boosting round or optimiser step) keep the cluster busy instead
+    of running one after another.  This is how ``pyspark.ml.tuning`` fits
+    models in parallel.  Each thread inherits the session's local properties
+    and job tags.
+    """
+    from multiprocessing.pool import ThreadPool
+
+    from pyspark import inheritable_thread_target
+
+    if not tasks:
+        return []
+    size = max(1, min(parallelism or len(tasks), len(tasks)))
+    with ThreadPool(processes=size) as pool:
+        return pool.map(lambda f: f(), [inheritable_thread_target(spark)(t) for t in tasks])
