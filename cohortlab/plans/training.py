@@ -275,6 +275,39 @@ def expected_value(spark: SparkSession, base_dir: str) -> DataFrame:
                          .alias("expected_value"))
 
 
+def test_split_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score the held-out test cohorts with the saved classifier and regressor.
+
+    Training cross-validates on the training split only, so this is the one
+    evaluation on later cohorts the models never saw: the classifier's
+    threshold metrics at its saved threshold, log loss, Brier score and curve
+    areas over all test entrants, and the regressor's error in original units
+    over the test entrants that succeeded (the rows it is meant for).  One
+    row per (model, metric), with the number of rows scored.
+    """
+    rows = split_store(spark, base_dir, **MODEL_SPLIT).where(F.col("split") == "test")
+    truth = rows.select(*KEYS, F.col("cleared_sieve").alias("y"),
+                        F.col("composite_value").alias("truth"))
+    clf = train_classifier(spark, base_dir)
+    threshold = float(clf.meta["threshold"])
+    scored = probabilities(clf, rows).join(truth, KEYS).withColumnRenamed("probability", "p")
+    cls = metrics.classification_metrics(scored, threshold).crossJoin(metrics.curve_areas(scored))
+    cls_names = ["precision", "recall", "f05", "positive_rate", "log_loss", "brier", "roc_auc",
+                 "pr_auc"]
+    cls_long = cls.select(F.col("n").cast("long").alias("rows"),
+                          *[F.col(c).cast("double").alias(c) for c in cls_names],
+                          F.lit(threshold).alias("threshold")) \
+        .unpivot(["rows"], cls_names + ["threshold"], "metric", "value") \
+        .withColumn("model", F.lit("classifier"))
+    reg = train_regressor(spark, base_dir)
+    values = conditional_values(reg, rows.where(F.col("cleared_sieve") == 1)).join(truth, KEYS)
+    errors = metrics.regression_metrics(values, "raw", "truth", "conditional_value")
+    reg_long = errors.select(F.col("n").cast("long").alias("rows"), "rmse", "mae") \
+        .unpivot(["rows"], ["rmse", "mae"], "metric", "value") \
+        .withColumn("model", F.lit("regressor"))
+    return cls_long.unionByName(reg_long).select("model", "metric", "value", "rows")
+
+
 def group_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean change in success probability when one feature is set to its baseline."""
     run = train_classifier(spark, base_dir)

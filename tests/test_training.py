@@ -95,3 +95,23 @@ def test_best_alternative_group(spark, sf001, classifier):
             assert r.best_group == r.original_group
         if r.original_group == "T":
             assert r.best_group in ("T", "G", "C")
+
+
+def test_test_split_scores_match_a_direct_computation(spark, sf001, classifier):
+    out = {(r.model, r.metric): r for r in training.test_split_scores(spark, sf001).collect()}
+    rows = training.split_store(spark, sf001, **training.MODEL_SPLIT).where(F.col("split") == "test")
+    truth = {(r.player_id, r.year): (r.cleared_sieve, r.composite_value) for r in rows.collect()}
+    probs = {(r.player_id, r.year): r.probability
+             for r in training.probabilities(classifier, rows).collect()}
+    assert probs.keys() == truth.keys() and out[("classifier", "brier")].rows == len(truth)
+    brier = sum((probs[k] - truth[k][0]) ** 2 for k in truth) / len(truth)
+    assert abs(out[("classifier", "brier")].value - brier) < 1e-9
+    assert out[("classifier", "threshold")].value == classifier.meta["threshold"]
+    reg = training.train_regressor(spark, sf001)
+    wins = rows.where(F.col("cleared_sieve") == 1)
+    values = {(r.player_id, r.year): r.conditional_value
+              for r in training.conditional_values(reg, wins).collect()}
+    mae = sum(abs(max(v, 0.0) - truth[k][1]) for k, v in values.items()) / len(values)
+    assert out[("regressor", "mae")].rows == len(values)
+    assert abs(out[("regressor", "mae")].value - mae) < 1e-9
+    assert 0.0 <= out[("classifier", "roc_auc")].value <= 1.0
