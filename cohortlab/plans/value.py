@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.ordering import null_safe_join
 from cohortlab.operators import value
+from cohortlab.session import ensure_checkpoint_dir
 from cohortlab.sources.tables import load
 
 STAT_COLUMNS = [
@@ -21,13 +22,26 @@ STAT_COLUMNS = [
 OUT = ["player_id", "year", "position_group", "score", "replacement", "vorp"]
 
 
-def seasons(spark: SparkSession, base_dir: str) -> DataFrame:
-    return value.season_table(load(spark, base_dir, "player_record", STAT_COLUMNS))
+def seasons(spark: SparkSession, base_dir: str, materialise: bool = True) -> DataFrame:
+    """One narrow row per distinct player season (score, exposure), materialised once.
+
+    Every baseline reads this table several times (group sizes, value counts,
+    range bounds, rates, the join back); without the checkpoint each branch
+    would re-read and re-de-duplicate the wide record table with its own
+    column projection, which Spark cannot share between branches.  Jobs that
+    read it once pass ``materialise=False``.
+    """
+    table = value.season_table(load(spark, base_dir, "player_record", STAT_COLUMNS))
+    if not materialise:
+        return table
+    ensure_checkpoint_dir(spark)
+    return table.checkpoint()
 
 
 def season_value_score(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weighted production score of each player season."""
-    return seasons(spark, base_dir).select("player_id", "year", "position_group", "score")
+    return seasons(spark, base_dir, materialise=False).select("player_id", "year", "position_group",
+                                                              "score")
 
 
 def baseline_quantile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -71,7 +85,8 @@ def baseline_means(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dispersion(spark: SparkSession, base_dir: str, limit: float = 1.2) -> DataFrame:
     """Variance-to-mean ratio of career score per latest position group."""
-    career = value.career_summary(seasons(spark, base_dir), {"career_score": "score"})
+    career = value.career_summary(seasons(spark, base_dir, materialise=False),
+                                  {"career_score": "score"})
     stats = career.groupBy("position_group").agg(
         F.count(F.lit(1)).alias("n"), F.avg("career_score").alias("mean"),
         F.var_pop("career_score").alias("variance"))
