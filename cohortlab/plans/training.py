@@ -254,7 +254,11 @@ def batch_inference(spark: SparkSession, base_dir: str, years: list[int] | None
         features = features.where(F.col("year").isin(*years))
     names = features.select(*KEYS, "first_name", "last_name", "position_group")
     probs = probabilities(run, features)
-    board = rank_within(names.join(probs, KEYS), ["year"], "probability", descending=True,
+    # The ranking reads its input several times (bounds, hot ties, totals, rows); scoring
+    # once and checkpointing the narrow result keeps features and model out of each pass.
+    ensure_checkpoint_dir(spark)
+    scored = names.join(probs, KEYS).checkpoint()
+    board = rank_within(scored, ["year"], "probability", descending=True,
                         tie_cols=["player_id"], out_col="rank_within_year")
     board = board.select("year", "player_id", "first_name", "last_name", "position_group",
                          "probability", "rank_within_year")
