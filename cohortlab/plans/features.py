@@ -127,12 +127,15 @@ def clean_scouting(scouting: DataFrame) -> DataFrame:
 def quarantine_records(records: DataFrame, out_dir: str) -> DataFrame:
     """Split season records into clean rows (one copy each) and quarantined rows.
 
-    Writes ``clean``, ``quarantine`` (one row per quarantined key with its
-    reasons and the number of its rows quarantined, so a key copied millions
-    of times is never expanded) and ``reason_counts`` under ``out_dir``, and
-    returns the per-key report.
+    Writes ``key_report`` (one row per key with its reasons and the number of
+    its rows quarantined, so a key copied millions of times is never
+    expanded), ``clean``, ``quarantine`` and ``reason_counts`` under
+    ``out_dir``, and returns the report's quarantined keys.  The report is
+    written first and read back, so the rule aggregation runs once for all
+    four outputs.
     """
-    report = quality.record_rule_reasons(records)
+    quality.record_rule_reasons(records).write.mode("overwrite").parquet(f"{out_dir}/key_report")
+    report = records.sparkSession.read.parquet(f"{out_dir}/key_report")
     distinct = records.dropDuplicates(["player_id", "year"])
     tagged = distinct.join(report.select("player_id", "year", "reasons", "rows_quarantined",
                                          "value_rule_broken"), ["player_id", "year"], "inner")

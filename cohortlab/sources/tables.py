@@ -28,13 +28,18 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def distinct_rows(df: DataFrame, table: str) -> DataFrame:
-    """Drop repeated copies of a table's rows, keyed by its row key.
-
-    The aggregate behind ``dropDuplicates`` runs a partial (map-side) pass, so
-    a row copied many times is collapsed before the shuffle.
+    """Drop repeated copies of a table's rows.
+
+    Rows equal on the table's row key are copies, so a distinct over the
+    (projected) row leaves one row per key.  It runs as a hash aggregate on
+    the row with a partial (map-side) pass, so a row copied many times is
+    collapsed before the shuffle; keeping one row per key with ``first``
+    values instead would fall back to a sort-based aggregate for string
+    columns.
     """
-    keys = [k for k in ROW_KEYS[table] if k in df.columns]
-    return df.dropDuplicates(keys)
+    if table not in ROW_KEYS:
+        raise KeyError(f"no row key known for table {table!r}")
+    return df.distinct()
 
 
 def load(spark: SparkSession, base_dir: str, name: str, columns: list[str] | None = None,
