@@ -98,7 +98,8 @@ def dispersion(spark: SparkSession, base_dir: str, limit: float = 1.2) -> DataFr
 def peer_outliers(spark: SparkSession, base_dir: str, z_min: float = 3.0, top: int = 15) -> DataFrame:
     """Players whose career value over replacement stands far above their group."""
     valued = value.baseline_hybrid(seasons(spark, base_dir))
-    career = value.career_summary(valued, {"career_vorp": "vorp"})
+    # Read twice (group statistics, then the join back): one narrow row per player.
+    career = value.career_summary(valued, {"career_vorp": "vorp"}).checkpoint()
     stats = career.groupBy("position_group").agg(F.avg("career_vorp").alias("__mean"),
                                                  F.stddev_samp("career_vorp").alias("__std"))
     joined = null_safe_join(career, stats, ["position_group"], "inner", broadcast_right=True)
