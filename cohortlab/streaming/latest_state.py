@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortlab.streaming import versioned
 
 STATE_COLUMNS = ["year", "team", "experience", "loaded_at"]
 
@@ -29,22 +28,27 @@ def run_latest_state_stream(spark: SparkSession, source_dir: str, schema: Struct
     """Consume record files as a stream and keep the current row per player in a table.
 
     The aggregation state lives in the checkpoint, so a restarted query
-    continues where it stopped; each micro-batch's updated players are
-    upserted into a versioned table keyed by batch id, which makes a replayed
-    batch rewrite the same version.
+    continues where it stopped.  In update mode each micro-batch emits only
+    the players whose row changed; they are written as the partition of
+    that batch id, so a batch costs its changed rows rather than the whole
+    table, and a replayed batch overwrites its own partition.  Readers take
+    each player's row from its latest batch (``read_latest``).
     """
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger) \
         .parquet(source_dir)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        pointer = versioned.read_pointer(spark, output_root)
-        if pointer and pointer["version"] >= batch_id:
-            return
-        current = versioned.read_current(spark, output_root)
-        merged = versioned.upsert(current, batch, ["player_id"])
-        versioned.write_version(merged, output_root, batch_id)
+        batch.write.mode("overwrite").parquet(f"{output_root.rstrip('/')}/changes/batch_id={batch_id}")
 
     query = (latest_state(stream).writeStream.outputMode("update").foreachBatch(write_batch)
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     query.awaitTermination()
-    return versioned.read_current(spark, output_root)
+    return read_latest(spark, output_root)
+
+
+def read_latest(spark: SparkSession, output_root: str, key: str = "player_id") -> DataFrame:
+    """Current row per player: the one written by the latest batch that changed it."""
+    changes = spark.read.parquet(f"{output_root.rstrip('/')}/changes")
+    newest = changes.groupBy(key).agg(
+        F.max_by(F.struct(*[F.col(c) for c in STATE_COLUMNS]), F.col("batch_id")).alias("__s"))
+    return newest.select(key, *[F.col(f"__s.{c}").alias(c) for c in STATE_COLUMNS])

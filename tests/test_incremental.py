@@ -88,3 +88,26 @@ def test_upsert_catch_up_equals_period_by_period(spark, sf0001, scratch_dir):
     assert versioned.read_pointer(spark, scratch_dir + "/catch")["merged"] == list(range(2121, 2141))
     cols = stepwise.columns
     assert _bag(stepwise, cols) == _bag(caught, cols) == _bag(career_outcomes(info), cols)
+
+
+def test_record_stream_resumes_after_restart(spark, scratch_dir):
+    import datetime as dt
+
+    from cohortlab.streaming.latest_state import latest_state, run_latest_state_stream
+
+    schema = "player_id long, year smallint, team long, experience tinyint, loaded_at timestamp"
+    t0 = dt.datetime(2030, 1, 1)
+    # Made-up season records: player 1 moves on, player 2 gets a late row for an older season.
+    first = [(1, 2101, 5, 1, t0), (2, 2102, 7, 1, t0), (3, 2101, 0, 1, t0)]
+    later = [(1, 2102, 6, 2, t0 + dt.timedelta(days=300)), (2, 2101, 9, 1, t0 + dt.timedelta(days=400)),
+             (1, 2102, 6, 2, t0 + dt.timedelta(days=300))]
+    source, job = scratch_dir + "/source", scratch_dir + "/job"
+    spark.createDataFrame(first, schema).coalesce(1).write.mode("append").parquet(source)
+    df_schema = spark.read.parquet(source).schema
+    run_latest_state_stream(spark, source, df_schema, job + "/checkpoint", job + "/state")
+    spark.createDataFrame(later, schema).coalesce(1).write.mode("append").parquet(source)
+    got = run_latest_state_stream(spark, source, df_schema, job + "/checkpoint", job + "/state")
+    want = latest_state(spark.createDataFrame(first + later, schema))
+    cols = ["player_id", "year", "team", "experience", "loaded_at"]
+    assert _bag(got, cols) == _bag(want, cols)
+    assert {r.player_id: r.year for r in got.collect()} == {1: 2102, 2: 2102, 3: 2101}
