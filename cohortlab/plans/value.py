@@ -75,12 +75,25 @@ def baseline_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def baseline_means(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Mean replacement level per (period, group) under each rule."""
+    """Mean replacement level per (period, group) under each rule.
+
+    The quantile and n-th rules give one level per group, so the mean over
+    the group's seasons is that level (0 without one); the hybrid rule gives
+    exposure x the group's rate, so its mean is the rate x the group's mean
+    exposure.  Everything is per-group aggregates (periods x groups rows);
+    no level is joined back onto the seasons.
+    """
     s = seasons(spark, base_dir)
-    parts = [value.apply_strategy(s, name).groupBy("year", "position_group")
-             .agg(F.avg("replacement").alias("mean_replacement")).withColumn("strategy", F.lit(name))
-             for name in ("quantile", "nth", "hybrid")]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    keys = value.GROUP_KEYS
+    groups = s.groupBy(*keys).agg(F.avg(F.col("exposure").cast("double")).alias("__exposure"))
+    levels = {"quantile": value.quantile_levels(s), "nth": value.nth_levels(s)}
+    parts = [null_safe_join(groups, lv, keys, "left").select(
+        *keys, F.coalesce(F.col("replacement"), F.lit(0.0)).alias("mean_replacement"),
+        F.lit(name).alias("strategy")) for name, lv in levels.items()]
+    hybrid = null_safe_join(groups, value.hybrid_rates(s), keys, "left").select(
+        *keys, (F.col("__exposure") * F.coalesce(F.col("marginal_rate"), F.lit(0.0)))
+        .alias("mean_replacement"), F.lit("hybrid").alias("strategy"))
+    return parts[0].unionByName(parts[1]).unionByName(hybrid)
 
 
 def dispersion(spark: SparkSession, base_dir: str, limit: float = 1.2) -> DataFrame:

@@ -37,3 +37,18 @@ def test_unknown_strategy_raises(spark):
                                     "player_id long, year smallint, position_group string, score double, exposure long")
     with pytest.raises(ValueError):
         val.lifetime_value(seasons, "median")
+
+
+def test_baseline_means_equal_the_mean_over_seasons(spark, sf001):
+    from pyspark.sql import functions as F
+
+    got = {(r.year, r.position_group, r.strategy): r.mean_replacement
+           for r in value.baseline_means(spark, sf001).collect()}
+    s = value.seasons(spark, sf001, materialise=False)
+    want = {}
+    for name in ("quantile", "nth", "hybrid"):
+        rows = val.apply_strategy(s, name).groupBy("year", "position_group") \
+            .agg(F.avg("replacement").alias("m")).collect()
+        want.update({(r.year, r.position_group, name): r.m for r in rows})
+    assert got.keys() == want.keys()
+    assert all(abs(got[k] - want[k]) <= 1e-9 * max(1.0, abs(want[k])) for k in want)
