@@ -6,9 +6,10 @@ what followed in the training texts; the weighting mixes the estimates of all
 depths by how well each explains those counts.  The product over a text's
 bytes is its probability, so minus its logarithm is a code length.
 
-The model is a table of byte strings and grows with the corpus.  No task holds
-all of it: trees are evaluated in shards, and each block of documents fetches
-the entries that occur in it.
+The model covers every byte string of the corpus and grows with it.  No task
+holds all of it: documents are dealt into blocks, each block asks the shards of
+the model about its distinct byte strings, and the shards answer in the order
+of the questions, so that the strings themselves travel once.
 """
 
 from __future__ import annotations
@@ -17,15 +18,15 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.llm.storage import written
-from cohortlab.llm.words import LOWER, row_slices, spans_of_hashes, text_bytes, word_spans
+from cohortlab.llm.words import LOWER, mix, row_slices, spans_of_hashes, text_bytes, word_spans
 
-DEPTH = 6
-BLOCK_TEXT = 32 << 20
-SHARD_ROWS = 400_000
+DEPTH = 5
+BLOCK_TEXT = 24 << 20
 #: Ends a text; never part of UTF-8.  Texts are preceded by as many as there are context bytes.
 END = 0xFF
 _U = np.uint64
@@ -66,12 +67,8 @@ def byte_strings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     return keys[scored], kept + np.arange(len(texts) + 1), words, rows
 
 
-def _word_keys(words: np.ndarray) -> np.ndarray:
-    """Word hashes as keys beside the byte strings, which have 48 bits."""
-    return words | _U(1 << 63)
-
-
 def _log_gamma(x: np.ndarray) -> np.ndarray:
+    x = x.astype(np.float64)
     shift = np.zeros_like(x)
     for i in range(6):
         shift += np.log(x + i)
@@ -130,11 +127,69 @@ def _levels(keys: np.ndarray, counts: np.ndarray, bit: int) -> list[_Level]:
     return levels
 
 
-def _top_table(shards: DataFrame) -> dict[int, tuple[float, float, float]]:
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers as bytes, all first bytes first and so on, which compresses well for sorted or small ones."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def _unpacked(content: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(content, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
+def _joined(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """All packed arrays of a column in one, and where each starts."""
+    arrays = [_unpacked(c, kind) for c in column.to_pylist()]
+    return np.concatenate([np.zeros(0, kind), *arrays]), np.cumsum([0, *map(len, arrays)])
+
+
+def _questions(texts: pa.ChunkedArray, shards: int, trained: pa.ChunkedArray | None = None) -> list[tuple]:
+    """(words?, keys, counts, shard offsets) for the byte strings and for the words of a block.
+
+    Keys are distinct and sorted by shard: byte strings by their two nearest
+    context bytes, words by value.  Counts are those of the trained texts.
+    """
+    keys, counts = ([], []), ([], [])
+    row = 0
+    for chunk in texts.chunks:
+        for part in row_slices(chunk):
+            strings, ends, words, rows = byte_strings(part)
+            learnt = None if trained is None else np.asarray(
+                trained.slice(row, len(part)).cast(pa.int8()).combine_chunks()).astype(bool)
+            row += len(part)
+            for k, (values, offsets) in enumerate(((strings, ends), (words, rows))):
+                if learnt is None:
+                    keys[k].append(np.unique(values))
+                    continue
+                use = np.repeat(learnt, np.diff(offsets))
+                found, times = np.unique(values[use], return_counts=True)
+                other = np.unique(values[~use])
+                keys[k].extend((found, other))
+                counts[k].extend((times, np.zeros(len(other), np.int64)))
+    out = []
+    for k in (0, 1):
+        flat = np.concatenate([np.zeros(0, _U), *keys[k]])
+        if trained is None:
+            found, times = np.unique(flat), None
+        else:
+            found, at = np.unique(flat, return_inverse=True)
+            times = np.bincount(at, np.concatenate([np.zeros(0), *counts[k]]), minlength=len(found)).astype(np.uint32)
+        if k:
+            shard = ((found >> _U(32)) * _U(shards)) >> _U(32)
+        else:
+            shard = mix(found >> _U(8 * (DEPTH + 1 - _TOP))) % _U(shards)
+            order = np.argsort(shard, kind="stable")
+            found, shard, times = found[order], shard[order], None if times is None else times[order]
+        out.append((bool(k), found, times, np.searchsorted(shard, np.arange(shards + 1).astype(_U))))
+    return out
+
+
+def _top_table(asked: DataFrame) -> dict[int, tuple[float, float, float]]:
     """Zeros, ones and weight of stopping for the nodes with no or one context byte (65,792 at most)."""
 
     def tops(table: pa.Table) -> pa.Table:
-        keys, counts = np.asarray(table["key"]).view(_U), np.asarray(table["trained"]).astype(float)
+        keys, at = np.unique(_joined(table["keys"], _U)[0], return_inverse=True)
+        counts = np.bincount(at, _joined(table["counts"], np.uint32)[0], minlength=len(keys))
         out = []
         for bit in range(8):
             level = _levels(keys, counts, bit)[0]
@@ -144,7 +199,7 @@ def _top_table(shards: DataFrame) -> dict[int, tuple[float, float, float]]:
         node, n0, n1, log = (np.concatenate(x) for x in zip(*out, strict=True))
         return pa.table({"node": node.view(np.int64), "n0": n0, "n1": n1, "below": log})
 
-    rows = (shards.groupBy("shard").applyInArrow(tops, "node long, n0 double, n1 double, below double")
+    rows = (asked.groupBy("shard").applyInArrow(tops, "node long, n0 double, n1 double, below double")
             .groupBy("node").agg(F.sum("n0"), F.sum("n1"), F.sum("below")).toPandas().to_numpy(dtype=float))
     table = {}
     for depth in (1, 0):
@@ -159,55 +214,23 @@ def _top_table(shards: DataFrame) -> dict[int, tuple[float, float, float]]:
     return table
 
 
-def _byte_string_scores(totals: DataFrame) -> DataFrame:
-    """(key, value): log10 probability of the last byte of each byte string after the others."""
-    strings = totals.where("key >= 0")
-    shards = max(1, -(-strings.count() // SHARD_ROWS))
-    strings = strings.withColumn("shard", F.pmod(F.xxhash64(F.shiftright("key", 8 * (DEPTH + 1 - _TOP))), F.lit(shards)))
-    top = _top_table(strings)
-    known = np.array(sorted(top), dtype=np.int64)
-    values = np.array([top[k] for k in known.tolist()]).reshape(-1, 3)
-
-    def scores(table: pa.Table) -> pa.Table:
-        keys, counts = np.asarray(table["key"]).view(_U), np.asarray(table["trained"]).astype(float)
-        total = np.zeros(len(keys))
-        for bit in range(8):
-            levels = _levels(keys, counts, bit)
-            p = None
-            for level in levels[::-1]:
-                p = level.mixed(p)
-            prefix = (_U(1 << bit) | ((keys & _U(255)) >> _U(8 - bit))).astype(np.int64)
-            nearest = (keys >> _U(8 * DEPTH)).astype(np.int64)
-            for depth, node in ((1, (nearest << 8 | prefix) + (1 << 16)), (0, prefix)):
-                n0, n1, stop = values[np.searchsorted(known, node)].T
-                own = (np.where(levels[0].ones, n1, n0) + 0.5) / (n0 + n1 + 1)
-                mix = np.where(np.isnan(p), own, stop * own + (1 - stop) * p)
-                p = np.where((n0 + n1 > 0) | (depth == 0), mix, np.nan)
-            total += np.log10(p)
-        return pa.table({"key": keys.view(np.int64), "value": total})
-
-    return strings.groupBy("shard").applyInArrow(scores, "key long, value double")
-
-
-def _counted(table: pa.Table) -> pa.Table:
-    """Distinct byte strings and words of a block of texts, and how often training texts have them."""
-    keys, counts = [np.zeros(0, _U)], [np.zeros(0, np.int64)]
-    for chunk in table.to_batches():
-        row = 0
-        for part in row_slices(chunk.column("text"), 8 << 20):
-            trained = np.asarray(chunk.column("trained").slice(row, len(part)).cast(pa.int8())).astype(np.int64)
-            row += len(part)
-            strings, ends, words, rows = byte_strings(part)
-            for values, offsets in ((strings, ends), (_word_keys(words), rows)):
-                learnt = np.repeat(trained, np.diff(offsets)).astype(bool)
-                found, times = np.unique(values[learnt], return_counts=True)
-                other = np.unique(values[~learnt])
-                keys += [found, other]
-                counts += [times, np.zeros(len(other), np.int64)]
-    found, at = np.unique(np.concatenate(keys), return_inverse=True)
-    return pa.table({"block": pa.array(np.full(len(found), table["block"][0].as_py() if len(table) else 0), pa.int32()),
-                     "key": found.view(np.int64),
-                     "trained": np.bincount(at, np.concatenate(counts), minlength=len(found)).astype(np.int64)})
+def _string_scores(keys: np.ndarray, counts: np.ndarray, known: np.ndarray, top: np.ndarray) -> np.ndarray:
+    """Log10 probability of the last byte of each byte string of a shard after the others."""
+    total = np.zeros(len(keys))
+    nearest = (keys >> _U(8 * DEPTH)).astype(np.int64)
+    for bit in range(8):
+        levels = _levels(keys, counts, bit)
+        p = None
+        for level in levels[::-1]:
+            p = level.mixed(p)
+        prefix = (_U(1 << bit) | ((keys & _U(255)) >> _U(8 - bit))).astype(np.int64)
+        for depth, node in ((1, (nearest << 8 | prefix) + (1 << 16)), (0, prefix)):
+            n0, n1, stop = top[np.searchsorted(known, node)].T
+            own = (np.where(levels[0].ones, n1, n0) + 0.5) / (n0 + n1 + 1)
+            mixed = np.where(np.isnan(p), own, stop * own + (1 - stop) * p)
+            p = np.where((n0 + n1 > 0) | (depth == 0), mixed, np.nan)
+        total += np.log10(p)
+    return total
 
 
 def text_scores(docs: DataFrame, trained: Column, id_col: str = "doc_id", text_col: str = "text",
@@ -227,39 +250,68 @@ def text_scores(docs: DataFrame, trained: Column, id_col: str = "doc_id", text_c
     size, ends = docs.agg(F.sum(F.octet_length("text")), F.count_if("trained")).first()
     blocks = max(1, -(-(size or 0) // BLOCK_TEXT))
     docs = docs.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).cast("int"))
-    wanted = written(docs.groupBy("block").applyInArrow(_counted, "block int, key long, trained long"), "block-strings")
-    totals = written(wanted.groupBy("key").agg(F.sum("trained").alias("trained")), "corpus-strings")
-    words = totals.where("key < 0 and trained > 0").agg(F.sum("trained"), F.count("*")).first()
-    tokens, distinct = (words[0] or 0) + ends, words[1] + (ends > 0)
-    values = _byte_string_scores(totals).union(totals.where("key < 0").select("key", F.col("trained").cast("double")))
-    fetched = wanted.select("block", "key").join(values, "key")
+
+    def ask(table: pa.Table) -> pa.Table:
+        rows = [(words, shard, _packed(keys[a:b]), _packed(counts[a:b]))
+                for words, keys, counts, cuts in _questions(table["text"], blocks, table["trained"])
+                for shard, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)) if a < b]
+        words, shard, keys, counts = zip(*rows, strict=True)
+        return pa.table({"block": pa.array([table["block"][0].as_py()] * len(rows), pa.int32()), "words": words,
+                         "shard": pa.array(shard, pa.int32()), "keys": keys, "counts": counts})
+
+    asked = written(docs.groupBy("block").applyInArrow(
+        ask, "block int, words boolean, shard int, keys binary, counts binary"), "block-strings")
+    top = _top_table(asked.where("not words"))
+    known = np.array(sorted(top), dtype=np.int64)
+    values = np.array([top[k] for k in known.tolist()]).reshape(-1, 3)
+
+    def answer(table: pa.Table) -> pa.Table:
+        flat, cuts = _joined(table["keys"], _U)
+        keys, at = np.unique(flat, return_inverse=True)
+        counts = np.bincount(at, _joined(table["counts"], np.uint32)[0], minlength=len(keys))
+        words = table["words"][0].as_py()
+        result = (counts.astype(np.uint32) if words else
+                  _string_scores(keys, counts, known, values).astype(np.float32))
+        return pa.table({
+            "block": table["block"], "words": table["words"], "shard": table["shard"],
+            "answer": [_packed(result[at[a:b]]) for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)],
+            "tokens": [int(counts.sum())] * len(table), "distinct": [int((counts > 0).sum())] * len(table)})
+
+    answers = written(asked.groupBy("words", "shard").applyInArrow(
+        answer, "block int, words boolean, shard int, answer binary, tokens long, distinct long"), "block-answers")
+    sums = (answers.where("words").groupBy("shard").agg(F.max("tokens").alias("t"), F.max("distinct").alias("d"))
+            .agg(F.sum("t"), F.sum("d")).first())
+    tokens, distinct = (sums[0] or 0) + ends, (sums[1] or 0) + (ends > 0)
     whole = math.log10(tokens + smoothing * (distinct + 1))
 
     def scored(left: pa.Table, right: pa.Table) -> pa.Table:
-        keys, value = np.asarray(right["key"]).view(_U), np.asarray(right["value"])
-        order = np.argsort(keys)
-        keys, value = keys[order], value[order]
+        right = right.sort_by("shard")
+        (_, strings, _, _), (_, words, _, _) = _questions(left["text"], blocks)
+        logs = _joined(right.filter(pc.invert(right["words"]))["answer"], np.float32)[0].astype(np.float64)
+        counts = _joined(right.filter(right["words"])["answer"], np.uint32)[0]
+        order = np.argsort(strings)
+        strings, logs = strings[order], logs[order]
         out = []
         for chunk in left.to_batches():
             row = 0
-            for part in row_slices(chunk.column("text"), 4 << 20):
-                strings, at, words, rows = byte_strings(part)
-                logs = np.add.reduceat(value[np.searchsorted(keys, strings)], at[:-1])
-                counts = value[np.searchsorted(keys, _word_keys(words))]
-                sums = np.concatenate(([0], np.cumsum(np.log10(counts + smoothing) - whole)))[rows]
-                seen = np.concatenate(([0], np.cumsum(counts > 0)))[rows]
+            for part in row_slices(chunk.column("text")):
+                own, at, own_words, rows = byte_strings(part)
+                found, place = np.unique(own, return_inverse=True)
+                score = np.add.reduceat(logs[np.searchsorted(strings, found)][place], at[:-1])
+                times = counts[np.searchsorted(words, own_words)]
+                sums = np.concatenate(([0], np.cumsum(np.log10(times + smoothing) - whole)))[rows]
+                seen = np.concatenate(([0], np.cumsum(times > 0)))[rows]
                 out.append(pa.table({
                     "id": chunk.column("id").slice(row, len(part)),
                     "trained": chunk.column("trained").slice(row, len(part)),
                     "n_tokens": np.diff(rows) + 1, "n_known": np.diff(seen) + (ends > 0),
                     "train_tokens": np.full(len(part), tokens),
-                    "base_score": np.diff(sums) + math.log10(ends + smoothing) - whole, "score": logs,
-                    "bits_per_byte": -logs / math.log10(2) / np.diff(at)}))
+                    "base_score": np.diff(sums) + math.log10(ends + smoothing) - whole, "score": score,
+                    "bits_per_byte": -score / math.log10(2) / np.diff(at)}))
                 row += len(part)
-        return pa.concat_tables(out) if out else pa.table({f: [] for f in names})
+        return pa.concat_tables(out)
 
     kind = docs.schema["id"].dataType.simpleString()
-    names = ["id", "trained", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"]
-    return docs.groupBy("block").cogroup(fetched.groupBy("block")).applyInArrow(
+    return docs.groupBy("block").cogroup(answers.select("block", "words", "shard", "answer").groupBy("block")).applyInArrow(
         scored, f"id {kind}, trained boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
                 "score double, bits_per_byte double").withColumnRenamed("id", id_col)

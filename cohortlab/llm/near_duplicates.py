@@ -49,14 +49,14 @@ def frequent_shingles(texts: DataFrame, shingle_words: int = SHINGLE_WORDS,
     """Hashes of the most frequent shingles (``most`` at most), sorted.
 
     Counts the smallest values of every document, and any value that is
-    repeated within one batch.  They only order the index: a value that is
+    repeated within a few megabytes of text.  They only order the index: a value that is
     missed costs time, not links.
     """
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             heads, repeated = [], []
-            for part in row_slices(batch.column(0), 1 << 25):
+            for part in row_slices(batch.column(0), 1 << 23):
                 sets = list(shingle_sets(part, shingle_words))
                 if not sets:
                     continue
@@ -129,17 +129,21 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int
     wanted = near.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     wanted = written(nodes.select("node", "id", "digest").join(wanted, "node"), "near-nodes")
 
-    @F.pandas_udf("struct<digest: binary, values: array<long>>")
-    def full_set(texts):
-        import pandas as pd
-
-        sets = list(shingle_sets(pa.array(texts, pa.string()), shingle_words))
-        return pd.DataFrame({"digest": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
-                             "values": [s.view(np.int64) for s in sets]})
+    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row = 0
+            for part in row_slices(batch.column(2)):
+                sets = list(shingle_sets(part, shingle_words))
+                # Rows that share the id of a wanted text but are another text are left out.
+                same = pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() == d for s, d in zip(
+                    sets, batch.column(1).slice(row, len(part)).to_pylist(), strict=True)], pa.bool_())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(row, len(part)), _lists(sets)], ["node", "values"]).filter(same)
+                row += len(part)
 
     texts = docs.select("id", "text").join(hinted(wanted), docs["id"].eqNullSafe(wanted["id"]))
-    sets = written(texts.select("node", "digest", full_set("text").alias("set")).where("set.digest = digest")
-                   .select("node", F.col("set.values").alias("values")), "near-sets")
+    sets = written(texts.select("node", "digest", "text").mapInArrow(full_sets, "node long, values array<long>"),
+                   "near-sets")
     for side in ("a", "b"):
         near = near.join(sets.toDF(side, f"values_{side}"), side)
     both = F.size(F.array_intersect("values_a", "values_b"))

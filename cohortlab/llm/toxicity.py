@@ -51,11 +51,13 @@ def _features(texts: pa.Array) -> Rows:
     return Rows(buckets, np.ones(len(buckets)), found)
 
 
-def _swaps(groups: tuple[tuple[str, ...], ...]) -> list[dict[int, int]]:
-    """For each shift, the bucket that replaces each identity term's bucket."""
+def _swaps(groups: tuple[tuple[str, ...], ...]) -> list[dict[int, tuple[set[int], set[int]]]]:
+    """For each shift and identity term's bucket: the features of the term, and of the one that replaces it."""
     buckets = [[int(spans_of_hashes(np.frombuffer(term.encode(), np.uint8), np.array([0]), np.array([len(term)]))[0])
                 >> (64 - BITS) for term in g] for g in groups]
-    return [{a: g[(i + shift) % len(g)] for g in buckets for i, a in enumerate(g)}
+    parts = [[set(r.index[a:b].tolist()) for a, b in zip(r.starts[:-1], r.starts[1:], strict=True)]
+             for r in (_features(pa.array(g)) for g in groups)]
+    return [{a: (p[i], p[(i + shift) % len(g)]) for g, p in zip(buckets, parts, strict=True) for i, a in enumerate(g)}
             for shift in range(1, max(map(len, buckets), default=1))]
 
 
@@ -65,12 +67,13 @@ def _swapped(rows: Rows, groups: tuple[tuple[str, ...], ...]) -> tuple[np.ndarra
     for swap in _swaps(groups):
         hit = np.isin(rows.index, np.array(list(swap), dtype=np.int64))
         for row in np.unique(rows.row[hit]).tolist():
-            own = rows.index[rows.starts[row]:rows.starts[row + 1]]
-            copy = np.unique([swap.get(i, i) for i in own.tolist()])
+            own = set(rows.index[rows.starts[row]:rows.starts[row + 1]].tolist())
+            named = [swap[i] for i in own if i in swap]
+            copy = sorted(own.difference(*(old for old, _ in named)).union(*(new for _, new in named)))
             source.append(row)
             index.append(copy)
             sizes.append(len(copy))
-    flat = np.concatenate([np.zeros(0, np.int64), *index])
+    flat = np.concatenate([np.zeros(0, np.int64), *index]).astype(np.int64)
     return np.array(source, dtype=np.int64), Rows(flat, np.ones(len(flat)), np.cumsum([0, *sizes]))
 
 
@@ -94,7 +97,7 @@ def _fit(rows: Rows, labels: np.ndarray, groups: tuple[tuple[str, ...], ...], fa
     texts, rate = np.bincount(rows.index, minlength=features), (labels.sum() + 1) / (n + 2)
     excess = np.bincount(rows.index, labels[rows.row], minlength=features) - texts * rate
     learnt = (texts >= LEAST_TEXTS) & (np.abs(excess) > LEAST_DEVIATION * np.sqrt(texts * rate * (1 - rate)))
-    learnt[[bucket for swap in _swaps(groups)[:1] for bucket in swap]] = True
+    learnt[[bucket for swap in _swaps(groups)[:1] for old, _ in swap.values() for bucket in old]] = True
     place = np.cumsum(learnt) - 1
 
     def kept(r: Rows) -> Rows:
@@ -116,7 +119,7 @@ def _fit(rows: Rows, labels: np.ndarray, groups: tuple[tuple[str, ...], ...], fa
     l1 = np.full(used + 1, sparsity)
     l1[0] = 0
     start = np.zeros(used + 1)
-    start[0] = np.log((labels.sum() + 1) / (n - labels.sum() + 1))
+    start[0] = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
     w = descend(gradient, start, steps=300, rate=0.2, l1=l1)
     weights = np.zeros(features)
     weights[learnt] = w[1:]
