@@ -92,6 +92,9 @@ def normality_test(df: DataFrame, col: str, group: str, min_n: int = 8) -> DataF
                     F.exp(-k2 / 2).alias("p_value"))
 
 
+EXPANDED_ROWS = 100_000
+
+
 def qq_table(df: DataFrame, col: str) -> DataFrame:
     """Sorted values against standard normal quantiles (Filliben plotting positions) and the
     least-squares line of value on theoretical quantile.
@@ -103,8 +106,11 @@ def qq_table(df: DataFrame, col: str) -> DataFrame:
     counts = vals.groupBy("value").agg(F.count(F.lit(1)).alias("c"))
     cum = running_totals(counts, "value", ["c"])
     n_tab = counts.agg(F.sum("c").alias("n"))
-    rows = cum.crossJoin(F.broadcast(n_tab)).select(
-        "value", "n", F.explode(F.sequence(F.col("cum_c") - F.col("c") + 1, F.col("cum_c"))).alias("i"))
+    # A value with many copies is cut into blocks that are dealt out before they are expanded.
+    blocks = cum.crossJoin(F.broadcast(n_tab)).select("value", "n", "cum_c", F.explode(F.sequence(
+        F.col("cum_c") - F.col("c") + 1, F.col("cum_c"), F.lit(EXPANDED_ROWS).cast("long"))).alias("first"))
+    last = F.least(F.col("first") + (EXPANDED_ROWS - 1), F.col("cum_c"))
+    rows = blocks.repartition("first").select("value", "n", F.explode(F.sequence("first", last)).alias("i"))
     n, i = F.col("n").cast("double"), F.col("i").cast("double")
     mn = F.pow(F.lit(0.5), 1.0 / n)
     m = (F.when(F.col("i") == F.col("n"), mn).when(F.col("i") == 1, 1 - mn)

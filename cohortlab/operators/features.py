@@ -94,7 +94,8 @@ def group_feature_mask(df: DataFrame, prefix: str = "mean_", group_col: str = "p
         c = f"{prefix}{skill}"
         if c in df.columns and groups:
             drop = F.coalesce(F.col(group_col).isin(*groups), F.lit(False))
-            updates[c] = F.when(drop, F.lit(None).cast(df.schema[c].dataType)).otherwise(F.col(c))
+            kept = F.when(drop, F.lit(None).cast(df.schema[c].dataType)).otherwise(F.col(c))
+            updates[c] = kept.alias(c, metadata=df.schema[c].metadata)
     return df.withColumns(updates)
 
 

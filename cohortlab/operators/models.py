@@ -158,24 +158,20 @@ def boosted_predict(df: DataFrame, trees, base: float, rate: float, loss: str,
 
 
 def attribution(scored_model, df: DataFrame, features: list[str], baselines: dict,
-                group: str = "position_group", keys=("player_id", "year")) -> DataFrame:
+                group: str = "position_group") -> DataFrame:
     """Mean |p(row) - p(row with one feature at its baseline)| per (group, feature) and overall.
 
-    Each row is expanded into one variant per feature plus the original (a
-    bounded fan-out of len(features) + 1), scored in one ``transform``.
+    Each row is scored as it is, then expanded into one variant per feature that
+    carries this score along, so no row has to be found again.
     """
-    keys = list(keys)
-    n = len(features)
-    variants = df.withColumn("__fid", F.explode(F.sequence(F.lit(-1), F.lit(n - 1))))
+    original = positive_probability(scored_model.transform(df), "__p0").select(*df.columns, "__p0")
+    variants = original.withColumn("__fid", F.explode(F.sequence(F.lit(0), F.lit(len(features) - 1))))
     replaced = {c: F.when(F.col("__fid") == i, F.lit(baselines[c])).otherwise(F.col(c))
                 for i, c in enumerate(features)}
     variants = variants.withColumns(replaced)
     scored = positive_probability(scored_model.transform(variants), "__p")
-    w = Window.partitionBy(*keys)
-    with_orig = scored.withColumn("__p0", F.max(F.when(F.col("__fid") == -1, F.col("__p"))).over(w)) \
-        .where(F.col("__fid") >= 0)
     names = F.array(*[F.lit(c) for c in features])
-    diff = with_orig.select(F.coalesce(F.col(group).cast("string"), F.lit("UNKNOWN")).alias(group),
+    diff = scored.select(F.coalesce(F.col(group).cast("string"), F.lit("UNKNOWN")).alias(group),
                             F.element_at(names, F.col("__fid") + 1).alias("feature"),
                             F.abs(F.col("__p") - F.col("__p0")).alias("__d"))
     diff = diff.withColumn(group, F.when(F.col(group) == "__null__", "UNKNOWN").otherwise(F.col(group)))

@@ -10,17 +10,19 @@ from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab import presets
 from cohortlab.operators import finance, outcomes
 from cohortlab.operators.features import cohort_features
+from cohortlab.plans.features import clean_scouting
 from cohortlab.plans.finance import PAY_COLUMNS
 from cohortlab.session import storage_root
 from cohortlab.sources.tables import load
+from cohortlab.streaming.versioned import read_pointer, write_pointer
 
 TARGET_COLUMNS = ["peak_overall", "career_games_played", "surplus", "composite_value",
                   "cleared_sieve"]
@@ -77,7 +79,7 @@ def load_inputs(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     """The de-duplicated snapshot tables the feature store is built from."""
     return {"rookies": load(spark, base_dir, "rookies"),
             "draft_scouting": load(spark, base_dir, "draft_scouting"),
-            "player_info": load(spark, base_dir, "player_info"),
+            "player_info": load(spark, base_dir, "player_info", ["year_born", *outcomes.CAREER_OUTCOMES]),
             "player_record": load(spark, base_dir, "player_record", PAY_COLUMNS),
             "ratings": load(spark, base_dir, "ratings", ["current_overall"]),
             "universe_info": load(spark, base_dir, "universe_info")}
@@ -85,8 +87,11 @@ def load_inputs(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
 
 def feature_table_from(tables: dict[str, DataFrame],
                        threshold: float = presets.DEFAULT_SURPLUS_THRESHOLD) -> DataFrame:
-    """Entry features of entrants of the second through last cohort, joined to their targets."""
-    feats = entrants(cohort_features(tables["rookies"], tables["draft_scouting"],
+    """Entry features of entrants of the second through last cohort, joined to their targets.
+
+    Scouting reports with inverted ranges are left out; their entrants stay, without a report.
+    """
+    feats = entrants(cohort_features(tables["rookies"], clean_scouting(tables["draft_scouting"]),
                                      tables["player_info"].select("player_id", "year", "year_born")))
     targets = player_targets(tables["player_record"], tables["universe_info"], tables["ratings"],
                              tables["player_info"], threshold)
@@ -121,19 +126,19 @@ def feature_store(spark: SparkSession, base_dir: str, store_root: str | None = N
                   rebuild: bool = False) -> DataFrame:
     """Read the feature store for these inputs and settings, building it first if needed.
 
-    The table is written partitioned by cohort year with overwrite semantics,
-    so a rebuild replaces it rather than appending.
+    Each build is written to a folder of its own, partitioned by cohort year,
+    and then named by the key's pointer, so readers only see complete builds
+    and builds that run at the same time don't disturb each other.
     """
     root = (store_root or storage_root(spark) + "/feature-store").rstrip("/")
-    path = f"{root}/{store_key(spark, base_dir, {'threshold': threshold, 'peak_k': 3})}"
-    if not rebuild:
-        try:
-            return spark.read.parquet(path)
-        except AnalysisException:
-            pass
-    feature_table(spark, base_dir, threshold).write.mode("overwrite").partitionBy("year") \
-        .parquet(path)
-    return spark.read.parquet(path)
+    settings = {"threshold": threshold, "peak_k": 3, "scouting": "clean"}
+    path = f"{root}/{store_key(spark, base_dir, settings)}"
+    build = None if rebuild else read_pointer(spark, path)
+    if build is None:
+        build = {"path": f"{path}/build-{uuid.uuid4().hex}"}
+        feature_table(spark, base_dir, threshold).write.partitionBy("year").parquet(build["path"])
+        write_pointer(spark, path, build)
+    return spark.read.parquet(build["path"])
 
 
 def feature_store_build(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -160,7 +165,8 @@ def scored_entrants(spark: SparkSession, base_dir: str) -> DataFrame:
 def career_threshold_dataset(spark: SparkSession, base_dir: str, t: int = 48) -> DataFrame:
     """Entrants labelled by whether their latest career games played reach ``t``."""
     rookies = entrants(load(spark, base_dir, "rookies", ["position_group"]))
-    games = outcomes.career_outcomes(load(spark, base_dir, "player_info"), ["career_games_played"])
+    games = outcomes.career_outcomes(load(spark, base_dir, "player_info", ["career_games_played"]),
+                                     ["career_games_played"])
     joined = rookies.join(games.select("player_id", "career_games_played"), "player_id", "left")
     cgp = F.coalesce(F.col("career_games_played"), F.lit(0)).cast("int")
     return joined.select("player_id", "year", "position_group", cgp.alias("career_games_played"),

@@ -22,24 +22,23 @@ def award_counts(spark: SparkSession, base_dir: str, names: list[str] | None = N
 
 def entry_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each player's first personal-information snapshot: the state known at entry."""
-    info = load(spark, base_dir, "player_info")
-    first = outcomes.earliest_row(info, "player_id", "year",
-                                  ["draft_year", "draft_round", "drafted_by", "year_born"])
+    columns = ["draft_year", "draft_round", "drafted_by", "year_born"]
+    first = outcomes.earliest_row(load(spark, base_dir, "player_info", columns), "player_id", "year", columns)
     return first.select("player_id", F.col("year").cast("smallint").alias("first_year"),
                         "draft_year", "draft_round", "drafted_by", "year_born")
 
 
 def recode_draft_round(spark: SparkSession, base_dir: str) -> DataFrame:
     """Draft round and depth-chart position of each player's entry snapshot, in report bands."""
-    info = load(spark, base_dir, "player_info")
-    first = outcomes.earliest_row(info, "player_id", "year", ["draft_round", "position"])
+    columns = ["draft_round", "position"]
+    first = outcomes.earliest_row(load(spark, base_dir, "player_info", columns), "player_id", "year", columns)
     return first.select("player_id", "draft_round", outcomes.round_band().alias("round_band"),
                         outcomes.position_family().alias("family"))
 
 
 def career_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest career outcomes per player over all snapshots, null as 0."""
-    return outcomes.career_outcomes(load(spark, base_dir, "player_info"))
+    return outcomes.career_outcomes(load(spark, base_dir, "player_info", outcomes.CAREER_OUTCOMES))
 
 
 PEAK_RATING_SQL = """

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab import presets
-from cohortlab.functions.ordering import rank_within
+from cohortlab.functions.ordering import null_safe_join, rank_within
 from cohortlab.operators import calibration as cal
 from cohortlab.operators import features as feat
 from cohortlab.operators import metrics, models
@@ -106,12 +106,23 @@ def _contract(numeric, categorical):
 def fit_folds_and_final(pipeline: Pipeline, frame: DataFrame, k: int) -> list[PipelineModel]:
     """One model per fold (fitted without that fold) and a final model on all rows.
 
-    The k + 1 fits are independent, so they are submitted together as
-    concurrent Spark jobs; each fit is seeded, so the models do not depend on
-    the order in which the jobs run.
+    A fold's boosting stops when the fold's own loss no longer falls.  The final
+    model has the mean number of rounds of the folds.  The fold fits are
+    independent and seeded, so they run as concurrent Spark jobs.
     """
-    tasks = [lambda f=fold: pipeline.fit(frame.where(F.col("fold") != f)) for fold in range(k)]
-    return run_concurrently(frame.sparkSession, tasks + [lambda: pipeline.fit(frame)])
+    *stages, booster = pipeline.getStages()
+    watched = Pipeline(stages=[*stages, booster.copy({booster.validationIndicatorCol: "held_out"})])
+    folds = run_concurrently(frame.sparkSession, [
+        lambda f=fold: watched.fit(frame.withColumn("held_out", F.col("fold") == f)) for fold in range(k)])
+    rounds = max(1, round(sum(m.stages[-1].getNumTrees for m in folds) / k))
+    return [*folds, Pipeline(stages=[*stages, booster.copy({booster.maxIter: rounds})]).fit(frame)]
+
+
+def with_mean_row(per_fold: DataFrame) -> DataFrame:
+    """Fold metrics and their mean over the folds, in a row whose fold is null."""
+    return per_fold.unionByName(per_fold.agg(
+        F.lit(None).cast(per_fold.schema["fold"].dataType).alias("fold"), F.sum("rows").alias("rows"),
+        *[F.avg(c).alias(c) for c in per_fold.columns if c not in ("fold", "rows")]))
 
 
 def train_classifier(spark: SparkSession, base_dir: str, root: str | None = None,
@@ -121,7 +132,7 @@ def train_classifier(spark: SparkSession, base_dir: str, root: str | None = None
     training rows; saved and reused by key."""
     exclude = tuple(presets.DEFAULT_ABLATION_EXCLUDE if exclude is None else exclude)
     settings = {"role": "classifier", "params": params or {}, "k": k, "seed": seed,
-                "floor": floor, "exclude": list(exclude), "split": MODEL_SPLIT}
+                "floor": floor, "exclude": list(exclude), "split": MODEL_SPLIT, "rounds": "stopped early"}
     root = (root or storage_root(spark) + "/models").rstrip("/")
     run = ModelRun(spark, f"{root}/classifier-{_key(spark, base_dir, settings)}")
     if run.exists:
@@ -157,7 +168,7 @@ def train_classifier(spark: SparkSession, base_dir: str, root: str | None = None
     auc = aucs[0]
     for a in aucs[1:]:
         auc = auc.unionByName(a)
-    per_fold.join(auc, "fold").write.mode("overwrite").parquet(f"{run.path}/fold_metrics")
+    with_mean_row(per_fold.join(auc, "fold")).write.mode("overwrite").parquet(f"{run.path}/fold_metrics")
     final.write().overwrite().save(f"{run.path}/model")
     write_json(spark, f"{run.path}/metadata", {
         "contract": _contract(numeric, categorical).to_json(), "beta": beta,
@@ -172,7 +183,7 @@ def train_regressor(spark: SparkSession, base_dir: str, root: str | None = None,
     """Out-of-fold value predictions for training successes (fit on log1p value) and a refit."""
     exclude = tuple(presets.DEFAULT_ABLATION_EXCLUDE if exclude is None else exclude)
     settings = {"role": "regressor", "params": params or {}, "k": k, "seed": seed,
-                "exclude": list(exclude), "split": MODEL_SPLIT, "target": "log1p"}
+                "exclude": list(exclude), "split": MODEL_SPLIT, "target": "log1p", "rounds": "stopped early"}
     root = (root or storage_root(spark) + "/models").rstrip("/")
     run = ModelRun(spark, f"{root}/regressor-{_key(spark, base_dir, settings)}")
     if run.exists:
@@ -201,7 +212,7 @@ def train_regressor(spark: SparkSession, base_dir: str, root: str | None = None,
     per_fold = oof.groupBy("fold").agg(F.count(F.lit(1)).alias("rows"),
                                        F.sqrt(F.avg(err * err)).alias("rmse"),
                                        F.avg(F.abs(err)).alias("mae"))
-    per_fold.write.mode("overwrite").parquet(f"{run.path}/fold_metrics")
+    with_mean_row(per_fold).write.mode("overwrite").parquet(f"{run.path}/fold_metrics")
     final.write().overwrite().save(f"{run.path}/model")
     write_json(spark, f"{run.path}/metadata", {
         "contract": _contract(numeric, categorical).to_json(), "target": "log1p",
@@ -319,7 +330,9 @@ def group_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = split_store(spark, base_dir, **MODEL_SPLIT).where(F.col("split") == "train")
     conformed = run.contract().apply(rows, keep=KEYS)
     frame = models.model_frame(conformed, numeric, categorical, keep=KEYS)
-    means = frame.agg(*[F.avg(c).alias(c) for c in numeric]).first().asDict()
+    # Means of what is known; the frame marks nulls with a number of their own.
+    means = conformed.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in numeric]).first().asDict()
+    means = {c: models.MISSING if m is None else m for c, m in means.items()}
     modes = {}
     for c in categorical:
         top = frame.groupBy(c).count().orderBy(F.desc("count"), c).first()
@@ -384,16 +397,23 @@ def design_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     return wide.select(*KEYS, F.explode(pairs).alias("__p")).select(*KEYS, "__p.feature", "__p.value")
 
 
-def glm_regressor(spark: SparkSession, base_dir: str, reg: float = 1e-4) -> DataFrame:
-    """Tweedie (power 1.5, log link) GLM of composite value for successful entrants."""
+def glm_regressor(spark: SparkSession, base_dir: str, reg: float = 1e-4,
+                  family: str = "tweedie") -> DataFrame:
+    """GLM of composite value for successful entrants, with a log link.
+
+    ``family`` is ``tweedie`` (variance power 1.5) or ``gamma``, which leaves values of 0 out of the fit.
+    """
     rows = split_store(spark, base_dir, presets.CENSOR_BUFFER, presets.TEST_SHARE) \
         .where((F.col("cleared_sieve") == 1) & F.col("split").isin("train", "test"))
     design = fit_design(rows.where(F.col("split") == "train"), **DESIGN_INPUTS)
     wide = apply_design(rows, design, keep=KEYS + ["split", "composite_value"])
     assembled = VectorAssembler(inputCols=design["names"], outputCol="features").transform(wide)
-    glm = GeneralizedLinearRegression(family="tweedie", variancePower=1.5, linkPower=0.0,
+    # Gamma is the Tweedie family with variance power 2.
+    power = {"tweedie": 1.5, "gamma": 2.0}[family]
+    glm = GeneralizedLinearRegression(family="tweedie", variancePower=power, linkPower=0.0,
                                       regParam=reg, maxIter=100, labelCol="composite_value")
-    model = glm.fit(assembled.where(F.col("split") == "train"))
+    train = assembled.where(F.col("split") == "train")
+    model = glm.fit(train.where("composite_value > 0") if family == "gamma" else train)
     return model.transform(assembled).select(*KEYS, "split", F.col("composite_value").alias("y_true"),
                                              "prediction")
 
@@ -423,8 +443,13 @@ def sample_settings(space: dict, rng: random.Random) -> dict:
 
 def parameter_search(spark: SparkSession, base_dir: str, trials: int = 3,
                      seed: int = presets.DEFAULT_SEED, direction: str = "minimize",
-                     space: dict | None = None) -> DataFrame:
-    """Seeded random search over regressor settings scored by out-of-fold RMSE."""
+                     space: dict | None = None, model: str = "regressor") -> DataFrame:
+    """Seeded random search over model settings, scored out of fold.
+
+    The regressor's score is its RMSE, the classifier's its Brier score.
+    """
+    train, measure = {"regressor": (train_regressor, "rmse"), "classifier": (train_classifier, "brier")}[model]
+    datasets.feature_store(spark, base_dir)  # built once, before the trials need it together
     rng = random.Random(seed)
     space = space or SEARCH_SPACE
     # Settings are drawn up front in trial order, so the seed fixes every trial.
@@ -435,8 +460,8 @@ def parameter_search(spark: SparkSession, base_dir: str, trials: int = 3,
         if settings.get("drop_scouting_means"):
             exclude.append("mean_*")
         params = {k: v for k, v in settings.items() if k != "drop_scouting_means"}
-        run = train_regressor(spark, base_dir, params=params, exclude=exclude)
-        score_value = run.fold_metrics().agg(F.avg("rmse")).first()[0]
+        run = train(spark, base_dir, params=params, exclude=exclude)
+        score_value = run.fold_metrics().where("fold is null").first()[measure]
         return trial, json.dumps(settings, sort_keys=True), float(score_value), run.path
 
     # Trials are independent and run as concurrent Spark jobs.
@@ -449,7 +474,9 @@ def parameter_search(spark: SparkSession, base_dir: str, trials: int = 3,
             best, champion = value, trial
         rows.append((trial, text, value, best))
     champ_path = dict((t, p) for t, _, _, p in records)[champion]
-    write_json(spark, f"{storage_root(spark)}/models/search-champion-{seed}",
+    key = _key(spark, base_dir, {"search": model, "seed": seed, "trials": trials, "space": space,
+                                 "direction": direction})
+    write_json(spark, f"{storage_root(spark)}/models/search-champion-{key}",
                {"trial": champion, "model": champ_path})
     table = spark.createDataFrame(rows, "trial int, settings string, score double, best_so_far double")
     return table.withColumn("champion", F.col("trial") == F.lit(champion))
@@ -500,7 +527,7 @@ def best_alternative_group(spark: SparkSession, base_dir: str,
     keep = KEYS + ["original_group", "candidate"]
     probs = probabilities(train_classifier(spark, base_dir), copies, keep)
     values = conditional_values(train_regressor(spark, base_dir), copies, keep)
-    scored = probs.join(values, keep).withColumn(
+    scored = null_safe_join(probs, values, keep).withColumn(
         "value", F.col("probability") * F.greatest(F.col("conditional_value"), F.lit(0.0)))
     best = scored.groupBy(*KEYS).agg(
         F.first("original_group").alias("original_group"),

@@ -80,6 +80,6 @@ def run_concurrently(spark: SparkSession, tasks: list, parallelism: int | None =
 
     if not tasks:
         return []
-    size = max(1, min(parallelism or len(tasks), len(tasks)))
+    size = max(1, min(parallelism or 8, len(tasks)))
     with ThreadPool(processes=size) as pool:
         return pool.map(lambda f: f(), [inheritable_thread_target(spark)(t) for t in tasks])

@@ -8,6 +8,7 @@ same version path, so a restart neither loses nor doubles rows.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +16,12 @@ from pyspark.sql import functions as F
 
 
 def read_pointer(spark: SparkSession, root: str) -> dict | None:
+    """The newest complete pointer, or None.  Each has its own folder and number."""
     try:
-        row = spark.read.text(f"{root.rstrip('/')}/_pointer").first()
+        rows = spark.read.option("recursiveFileLookup", "true").text(f"{root.rstrip('/')}/_pointer").collect()
     except AnalysisException:
         return None
-    return json.loads(row[0]) if row else None
+    return max((json.loads(r[0]) for r in rows), key=lambda p: p.get("number", 0), default=None)
 
 
 def write_version(df: DataFrame, root: str, version: int, info: dict | None = None,
@@ -35,9 +37,13 @@ def write_version(df: DataFrame, root: str, version: int, info: dict | None = No
 
 
 def write_pointer(spark: SparkSession, root: str, payload: dict) -> None:
-    """Replace the pointer that tells readers which complete version to read."""
-    spark.createDataFrame([(json.dumps(payload, sort_keys=True),)], "value string") \
-        .coalesce(1).write.mode("overwrite").text(f"{root.rstrip('/')}/_pointer")
+    """Tell readers which complete version to read.
+
+    Earlier pointers stay, so a stop at any moment leaves the last complete one in force.
+    """
+    number = (read_pointer(spark, root) or {}).get("number", 0) + 1
+    spark.createDataFrame([(json.dumps(dict(payload, number=number), sort_keys=True),)], "value string") \
+        .coalesce(1).write.text(f"{root.rstrip('/')}/_pointer/{number:08d}-{uuid.uuid4().hex[:8]}")
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame | None:

@@ -1,9 +1,12 @@
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from cohortlab.operators import metrics
+from cohortlab import presets
+from cohortlab.operators import metrics, models
 from cohortlab.operators.contract import ContractError, FeatureContract
-from cohortlab.plans import training
+from cohortlab.plans import datasets, features, training
+from cohortlab.sources.tables import load
 
 
 @pytest.fixture(scope="module")
@@ -115,3 +118,45 @@ def test_test_split_scores_match_a_direct_computation(spark, sf001, classifier):
     assert out[("regressor", "mae")].rows == len(values)
     assert abs(out[("regressor", "mae")].value - mae) < 1e-9
     assert 0.0 <= out[("classifier", "roc_auc")].value <= 1.0
+
+
+def test_classifier_uses_every_allowed_feature(spark, sf001, classifier):
+    masked = training.split_store(spark, sf001, **training.MODEL_SPLIT)
+    numeric, categorical = training.feature_roles(masked)
+    assert sorted(classifier.meta["numeric"]) == sorted(numeric)
+    assert {f"mean_{s}" for s in presets.SCOUTING_SKILLS} <= set(numeric)
+    folds = classifier.fold_metrics().collect()
+    mean = [r for r in folds if r.fold is None]
+    assert len(mean) == 1 and len(folds) == 6
+    assert mean[0].brier == pytest.approx(sum(r.brier for r in folds if r.fold is not None) / 5)
+
+
+def test_inverted_scouting_reports_stay_out_of_training(spark, sf0001):
+    bad = features.scouting_range_check(spark, sf0001).select("player_id", "year")
+    rows = datasets.feature_table(spark, sf0001).join(bad, ["player_id", "year"])
+    assert rows.count() > 0
+    assert rows.where("interviewed is not null or mean_accuracy is not null").count() == 0
+
+
+def test_attribution_baselines_are_means_of_known_values(spark, sf001, classifier):
+    class Model:
+        """Made up for the test: the probability is grade / 100."""
+
+        def transform(self, df):
+            return df.withColumn("probability", array_to_vector(F.array(1 - F.col("grade") / 100, F.col("grade") / 100)))
+
+    rows = spark.createDataFrame([("A", 10.0), ("A", 30.0), (None, 80.0)], "position_group string, grade double")
+    out = {(r.position_group, r.feature): r.attribution
+           for r in models.attribution(Model(), rows, ["grade"], {"grade": 40.0}).collect()}
+    assert out == pytest.approx({("A", "grade"): 0.2, ("UNKNOWN", "grade"): 0.4, ("ALL", "grade"): 0.8 / 3})
+    assert training.group_attribution(spark, sf001).where("attribution < 0").count() == 0
+
+
+def test_every_entrant_has_a_best_group(spark, sf001, classifier):
+    found = training.best_alternative_group(spark, sf001)
+    assert found.count() == load(spark, sf001, "rookies", []).count()
+    assert found.where("original_group is null").count() > 0
+
+
+def test_gamma_regression(spark, sf001):
+    assert training.glm_regressor(spark, sf001, family="gamma").where("prediction <= 0").count() == 0
