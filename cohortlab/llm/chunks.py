@@ -37,6 +37,12 @@ def chunk_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return starts, np.searchsorted(starts, offsets)
 
 
+def is_inner_chunk(chunk: bytes) -> bool:
+    """Whether a chunk starts with a single space and ends visibly, so that others can stand beside it."""
+    return (len(chunk) > 2 and chunk[0] == 32 and (0x20 < chunk[1] < 0x7F or chunk[1] == _LATIN)
+            and (0x20 < chunk[-1] < 0x7F or chunk[-2] == _LATIN))
+
+
 class ChunkEncoder:
     """Token ids of whole string arrays; ``encode`` turns a list of chunks into lists of ids."""
 

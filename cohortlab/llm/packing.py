@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.llm.byte_pairs import SPLIT_PATTERN, read_ranks
-from cohortlab.llm.chunks import ChunkEncoder
+from cohortlab.llm.chunks import ChunkEncoder, is_inner_chunk
 from cohortlab.llm.storage import written
 from cohortlab.llm.words import row_slices
 
@@ -32,9 +32,23 @@ _K1, _B = 1.2, 0.75
 
 @lru_cache(2)
 def _encoder(content: bytes) -> ChunkEncoder:
-    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(content),
-                                 special_tokens={})
-    return ChunkEncoder(lambda chunks: [encoding.encode_ordinary(c.decode("utf-8")) for c in chunks])
+    ranks = read_ranks(content)
+    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    size = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
+    size[list(ranks.values())] = list(map(len, ranks))
+
+    def encode(chunks: list[bytes]) -> list[list[int]]:
+        """Chunks that can follow each other are encoded in one text and told apart by their lengths."""
+        joint = [i for i, c in enumerate(chunks) if is_inner_chunk(c)]
+        ids = encoding.encode_ordinary(b"".join([chunks[i] for i in joint]).decode("utf-8"))
+        ends = np.searchsorted(np.cumsum(size[ids]), np.cumsum([len(chunks[i]) for i in joint])) + 1
+        out: list = [None] * len(chunks)
+        for i, a, b in zip(joint, [0, *ends[:-1].tolist()], ends.tolist(), strict=True):
+            out[i] = ids[a:b]
+        return [encoding.encode_ordinary(c.decode("utf-8")) if found is None else found
+                for c, found in zip(chunks, out, strict=True)]
+
+    return ChunkEncoder(encode)
 
 
 class TailIndex:
@@ -88,7 +102,7 @@ def packed_documents(docs: DataFrame, rank_file: str | os.PathLike, end_id: int
     """Pieces of sequences of ``window`` tokens that hold every document once, each followed by ``end_id``.
 
     Returns (id, start, length, ids, doc_tokens, sequence_id, offset) per
-    piece: the piece's token ids, where it starts in its document and in its
+    piece: the piece's token ids as little-endian 4-byte numbers, where it starts in its document and in its
     sequence, and the document's length in tokens.  Sequences are full, except
     that the last tails of each partition are cut into sequences whose lengths
     are powers of two, which need no padding either.
@@ -121,7 +135,9 @@ def packed_documents(docs: DataFrame, rank_file: str | os.PathLike, end_id: int
                 pairs = (flat[:-1].astype(np.uint64) << np.uint64(17) | flat[1:].astype(np.uint64))
                 pairs = np.append(pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(1), np.uint64(2 ** 63 - 1))
                 yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(start), pa.array(length), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)),
+                    [ids, pa.array(start), pa.array(length),
+                     pa.Array.from_buffers(pa.binary(), len(owner), [None, *map(pa.py_buffer, (
+                         4 * ends, np.append(flat, 0).astype("<u4")))]),
                      pa.array(sizes[owner]), pa.array(sequence + np.arange(len(owner))),
                      pa.array(np.minimum.reduceat(pairs, ends[:-1]).view(np.int64)), pa.array(length == window)],
                     ["id", "start", "length", "ids", "doc_tokens", "sequence_id", "likeness", "full"])
@@ -129,7 +145,7 @@ def packed_documents(docs: DataFrame, rank_file: str | os.PathLike, end_id: int
                 row += len(part)
 
     windows = written(docs.select(id_col, text_col).mapInArrow(
-        cut, f"id {kind}, start long, length long, ids array<int>, doc_tokens long, sequence_id long, "
+        cut, f"id {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, "
              "likeness long, full boolean"), "token-windows")
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,7 +159,7 @@ def packed_documents(docs: DataFrame, rank_file: str | os.PathLike, end_id: int
             return pa.RecordBatch.from_arrays(
                 [pa.array([p[0] for p in found], id_type), pa.array([p[1] for p in found], pa.int64()),
                  pa.array([len(p[2]) for p in found], pa.int64()),
-                 pa.array([p[2] for p in found], pa.list_(pa.int32())),
+                 pa.array([p[2].tobytes() for p in found], pa.binary()),
                  *(pa.array([p[k] for p in found], pa.int64()) for k in (3, 4, 5))],
                 ["id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
@@ -157,11 +173,8 @@ def packed_documents(docs: DataFrame, rank_file: str | os.PathLike, end_id: int
                 room -= length
 
         for batch in batches:
-            lists = batch.column(2)
-            flat, ends = np.asarray(lists.flatten()), np.cumsum([0, *np.asarray(lists.value_lengths())])
-            waiting += [(i, s, flat[a:b], n) for i, s, a, b, n in zip(
-                batch.column(0).to_pylist(), batch.column(1).to_pylist(), ends[:-1].tolist(), ends[1:].tolist(),
-                batch.column(3).to_pylist(), strict=True)]
+            ids, start, tokens, size = (column.to_pylist() for column in batch.columns)
+            waiting += zip(ids, start, [np.frombuffer(t, "<u4") for t in tokens], size, strict=True)
             while len(waiting) >= SHARD_TAILS:
                 packed(waiting[:SHARD_TAILS])
                 waiting = waiting[SHARD_TAILS:]
@@ -179,7 +192,7 @@ def packed_documents(docs: DataFrame, rank_file: str | os.PathLike, end_id: int
     tails = tails.repartition("likeness", F.pmod(F.xxhash64("id"), F.lit(16))).sortWithinPartitions(
         "likeness", "id", "start")
     filled = tails.select("id", "start", "ids", "doc_tokens").mapInArrow(
-        fill, f"id {kind}, start long, length long, ids array<int>, doc_tokens long, sequence_id long, offset long")
+        fill, f"id {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
     full = windows.where("full").select("id", "start", "length", "ids", "doc_tokens", "sequence_id",
                                         F.lit(0).cast("long").alias("offset"))
     return full.union(filled).withColumnRenamed("id", id_col)

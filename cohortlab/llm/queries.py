@@ -3,10 +3,7 @@
 from __future__ import annotations
 
 import os
-import zlib
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,13 +103,8 @@ def document_packing(spark: SparkSession, base_dir: str, tokenizer_dir: str | No
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Packed pieces with the CRC-32 of their ids (little-endian, 4 bytes each) in place of the ids."""
 
-    @F.arrow_udf("long")
-    def checksum(ids: pa.Array) -> pa.Array:
-        flat, ends = np.asarray(ids.flatten()).astype("<u4"), np.cumsum([0, *np.asarray(ids.value_lengths())]).tolist()
-        return pa.array([zlib.crc32(flat[a:b].tobytes()) for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.int64())
-
     pieces = packed_documents(docs, _tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
-    return pieces.select("doc_id", "start", "length", checksum("ids").alias("ids_crc32"), "doc_tokens",
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
 
 

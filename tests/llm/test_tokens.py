@@ -55,6 +55,7 @@ def test_packing_holds_each_token_once(spark, rank_file, expected):
     rows = [(i, t, 0) for i, t in enumerate(texts)] + [(7, texts[7], 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, sequence_id int")
     pieces = packed_documents(docs, rank_file, window=64).toPandas()
+    pieces["ids"] = [np.frombuffer(i, "<u4").tolist() for i in pieces.ids]
     parts = {}
     for p in pieces.sort_values(["doc_id", "start"]).itertuples():
         parts.setdefault(p.doc_id, Counter())[(p.start, tuple(p.ids))] += 1
