@@ -13,8 +13,9 @@ Two things keep the lists short without losing a link:
   either under any common order, so this choice only moves work.
 - Links are wanted for their connected groups.  Each list first links its
   members to its most central one; only members that are still apart are then
-  compared with the others.  A group of thousands of edited copies costs about
-  as many comparisons as it has members, not the square.
+  compared with the others, and only where the values that come before their
+  first common one leave enough to share.  A group of thousands of edited
+  copies costs about as many comparisons as it has members, not the square.
 """
 
 from __future__ import annotations
@@ -154,6 +155,15 @@ def _similar_size(a: str, b: str, percent: int):
     return (100 * F.col(a) >= percent * F.col(b)) & (100 * F.col(b) >= percent * F.col(a))
 
 
+def _enough_left(a: str, b: str, percent: int):
+    """Whether two sets can be similar if the value at their ``place`` is the first they share.
+
+    A similar pair passes in the list of its first common value, so no link is lost.
+    """
+    left = F.least(F.col(f"{a}.n") - F.col(f"{a}.place"), F.col(f"{b}.n") - F.col(f"{b}.place"))
+    return 100 * left >= percent * (F.col(f"{a}.n") + F.col(f"{b}.n") - left)
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80,
                     shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Groups of near-duplicate texts: one row (id, n_shingles, component_id, kept) per input row.
@@ -180,7 +190,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                                  F.coalesce("one", "any").alias("one")).select("node", "id", "digest", "one.*"),
                     "distinct-sets")
 
-    lists = nodes.select("node", "n", F.explode("index").alias("value"))
+    lists = nodes.select("node", "n", F.posexplode("index").alias("place", "value"))
     lengths = lists.groupBy("value").agg(F.count("*").alias("members")).where("members > 1")
     lists = written(lists.join(lengths, "value"), "inverted-lists")
 
@@ -197,12 +207,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     largest = (lists.groupBy("value", "component").agg(F.count("*").alias("rows")).groupBy("value")
                .agg(F.max(F.struct("rows", "component")).alias("top"), F.count("*").alias("groups"))
                .where("groups > 1").select("value", F.col("top.component").alias("top")))
-    apart = written(lists.join(largest, "value").select("value", "node", "n", "component",
+    apart = written(lists.join(largest, "value").select("value", "node", "n", "place", "component",
                                                         (F.col("component") == F.col("top")).alias("in_top")),
                     "lists-apart")
     one, other = apart.where("not in_top").alias("x"), apart.alias("y")
     rest = (one.join(other, F.expr("x.value = y.value and x.component != y.component "
-                                   "and (y.in_top or x.node < y.node)") & _similar_size("x.n", "y.n", percent))
+                                   "and (y.in_top or x.node < y.node)") & _enough_left("x", "y", percent))
             .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
     links = links.union(_confirmed(rest, nodes, docs, percent, shingle_words))
     groups = connected_components(links)
