@@ -69,11 +69,11 @@ def _swapped(rows: Rows, groups: tuple[tuple[str, ...], ...]) -> tuple[np.ndarra
         for row in np.unique(rows.row[hit]).tolist():
             own = set(rows.index[rows.starts[row]:rows.starts[row + 1]].tolist())
             named = [swap[i] for i in own if i in swap]
-            copy = sorted(own.difference(*(old for old, _ in named)).union(*(new for _, new in named)))
+            copy = np.array(sorted(own.difference(*(old for old, _ in named)).union(*(new for _, new in named))), np.int64)
             source.append(row)
             index.append(copy)
             sizes.append(len(copy))
-    flat = np.concatenate([np.zeros(0, np.int64), *index]).astype(np.int64)
+    flat = np.concatenate([np.zeros(0, np.int64), *index])
     return np.array(source, dtype=np.int64), Rows(flat, np.ones(len(flat)), np.cumsum([0, *sizes]))
 
 
@@ -92,20 +92,16 @@ class ToxicityModel:
 def _fit(rows: Rows, labels: np.ndarray, groups: tuple[tuple[str, ...], ...], fairness: float,
          sparsity: float) -> ToxicityModel:
     features, n = 1 << BITS, max(1, len(labels))
-    source, copies = _swapped(rows, groups)
     # Left out: words of one or two texts, and those about as frequent in toxic texts as in others.
     texts, rate = np.bincount(rows.index, minlength=features), (labels.sum() + 1) / (n + 2)
     excess = np.bincount(rows.index, labels[rows.row], minlength=features) - texts * rate
     learnt = (texts >= LEAST_TEXTS) & (np.abs(excess) > LEAST_DEVIATION * np.sqrt(texts * rate * (1 - rate)))
     learnt[[bucket for swap in _swaps(groups)[:1] for old, _ in swap.values() for bucket in old]] = True
-    place = np.cumsum(learnt) - 1
-
-    def kept(r: Rows) -> Rows:
-        use = learnt[r.index]
-        starts = np.concatenate(([0], np.cumsum(use)))[r.starts]
-        return Rows(place[r.index[use]], r.value[use], starts)
-
-    rows, copies, used = kept(rows), kept(copies), int(learnt.sum())
+    use = learnt[rows.index]
+    rows = Rows(rows.index[use], rows.value[use], np.concatenate(([0], np.cumsum(use)))[rows.starts])
+    source, copies = _swapped(rows, groups)
+    place, used = np.cumsum(learnt) - 1, int(learnt.sum())
+    rows.index, copies.index = place[rows.index], place[copies.index]
 
     def gradient(w: np.ndarray) -> np.ndarray:
         error = (sigmoid(rows.dot(w[1:]) + w[0]) - labels) / n
