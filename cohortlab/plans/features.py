@@ -92,8 +92,7 @@ def feature_candidates(spark: SparkSession, base_dir: str) -> list[str]:
     return [c for c in cohort_features_table(spark, base_dir).columns if c not in meta]
 
 
-def feature_ablation(spark: SparkSession, base_dir: str, include=("*",),
-                     exclude=tuple(presets.DEFAULT_ABLATION_EXCLUDE)) -> DataFrame:
+def feature_ablation(spark: SparkSession, base_dir: str, include=("*",), exclude=()) -> DataFrame:
     """The feature columns kept by include and exclude name patterns, in table order."""
     kept = features.select_features(feature_candidates(spark, base_dir), include, exclude)
     return spark.createDataFrame(list(enumerate(kept)), "position int, column_name string")

@@ -1,5 +1,6 @@
 import pytest
 
+from cohortlab import presets
 from cohortlab.operators import features as feat
 from cohortlab.plans import features
 from tests.oracle import assert_same
@@ -39,7 +40,9 @@ def test_feature_ablation_patterns(spark, sf001):
     assert feat.select_features(cols, ["*"], ["college", "college_*", "delta_*", "scout_*"]) == \
         ["grade", "mean_speed", "age"]
     assert feat.select_features(cols, ["?ge", "grade"], []) == ["grade", "age"]
-    out = features.feature_ablation(spark, sf001).collect()
+    everything = [r.column_name for r in features.feature_ablation(spark, sf001).collect()]
+    assert everything == features.feature_candidates(spark, sf001) and "college" in everything
+    out = features.feature_ablation(spark, sf001, exclude=presets.DEFAULT_ABLATION_EXCLUDE).collect()
     names = [r.column_name for r in out]
     assert "grade" in names and "college" not in names and [r.position for r in out] == list(range(len(out)))
 
