@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+LEAST_BUCKETS = 64
+
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner",
                    broadcast_right: bool = False) -> DataFrame:
@@ -101,7 +103,7 @@ def group_median(values: DataFrame, keys: list[str], value_col: str,
 
 def running_totals(df: DataFrame, order_col: str, sum_cols: list[str],
                    tie_cols: list[str] | None = None, descending: bool = False,
-                   buckets: int = 64, inclusive: bool = True,
+                   buckets: int | None = None, inclusive: bool = True,
                    partition_cols: list[str] | None = None) -> DataFrame:
     """Exact running sums of ``sum_cols`` in order of ``order_col`` (then ``tie_cols``),
     over the whole frame or within each group of ``partition_cols``.
@@ -114,10 +116,14 @@ def running_totals(df: DataFrame, order_col: str, sum_cols: list[str],
     that fills more than one bucket (a hot tie) is split again by ranges of
     the first tie column when that column is numeric.  ``partition_cols``
     must have a bounded number of groups; rows with a null order value are
-    not allowed.
+    not allowed.  An order over the whole frame has as many buckets as a
+    shuffle has partitions (``LEAST_BUCKETS`` or more), so it keeps a whole cluster busy.
     """
     tie_cols = tie_cols or []
     parts = list(partition_cols or [])
+    if buckets is None:
+        shuffled = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        buckets = LEAST_BUCKETS if parts else max(LEAST_BUCKETS, shuffled)
     key = F.col(order_col)
     sort_key = (-key) if descending else key
     work = df.withColumn("__k", sort_key.cast("double"))
@@ -143,7 +149,7 @@ def running_totals(df: DataFrame, order_col: str, sum_cols: list[str],
     w = Window.partitionBy(*parts, "__bucket", "__sub") \
         .orderBy(F.col("__k"), *[F.col(t) for t in tie_cols]) \
         .rowsBetween(Window.unboundedPreceding, frame_end)
-    # One row per group and (sub-)bucket: bounded by the number of groups times buckets squared.
+    # One row per group and (sub-)bucket: bounded by the number of groups times a few times the buckets.
     with_cum = null_safe_join(work, offsets, [*parts, "__bucket", "__sub"], "inner",
                               broadcast_right=True)
     return with_cum.select(
@@ -164,16 +170,19 @@ def _split_hot_ties(work: DataFrame, bounds: DataFrame, parts: list[str], tie: s
     its group), 1 + the range of ``tie`` they fall in.
 
     Within a bucket, all other rows order strictly before the hot value, so
-    (bucket, sub) stays consistent with the order by (value, tie).  At most
-    half of the bounds can be hot per group, so both side tables stay small.
+    (bucket, sub) stays consistent with the order by (value, tie).  A value that
+    fills r buckets is cut into r to 2r ranges, so both side tables stay as
+    small as the table of bounds.
     """
     hot = bounds.select(*parts, F.explode("__b").alias("__k")) \
         .groupBy(*parts, "__k").agg(F.count(F.lit(1)).alias("__reps")) \
-        .where(F.col("__reps") > 1).drop("__reps")
+        .where(F.col("__reps") > 1)
     hot_rows = null_safe_join(work.select(*parts, "__k", tie), hot, parts + ["__k"], "inner",
                               broadcast_right=True)
-    sub_bounds = hot_rows.groupBy(*parts, "__k").agg(
-        F.percentile_approx(F.col(tie).cast("double"), fractions, 10000).alias("__sb"))
+    every = F.floor(F.lit(len(fractions) + 1) / F.col("__reps"))
+    sub_bounds = hot_rows.groupBy(*parts, "__k", "__reps").agg(
+        F.percentile_approx(F.col(tie).cast("double"), fractions, 10000).alias("__sb")) \
+        .select(*parts, "__k", F.filter("__sb", lambda b, i: (i + 1) % every == 0).alias("__sb"))
     marked = null_safe_join(work, sub_bounds, parts + ["__k"], "left", broadcast_right=True)
     sub = F.when(F.col("__sb").isNull(), F.lit(0)).otherwise(
         F.lit(1) + F.size(F.filter("__sb", lambda b: b < F.col(tie).cast("double"))))

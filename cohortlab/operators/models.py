@@ -5,9 +5,9 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
 from pyspark.sql import DataFrame, Window
@@ -71,9 +71,10 @@ def feature_names(model) -> list[str]:
 
 
 def importances(spark, model) -> DataFrame:
-    """Tree importances of a fitted pipeline's last stage, ranked (ties by name)."""
+    """Mean importances of a fitted pipeline's tree stages, ranked (ties by name)."""
     names = feature_names(model)
-    values = model.stages[-1].featureImportances.toArray()
+    found = [s.featureImportances.toArray() for s in model.stages if hasattr(s, "featureImportances")]
+    values = sum(found) / len(found)
     table = spark.createDataFrame([(n, float(v)) for n, v in zip(names, values)],
                                   "feature string, importance double")
     w = Window.orderBy(F.desc("importance"), "feature")
@@ -146,15 +147,14 @@ def newton_boost(train: DataFrame, valid: DataFrame | None, loss: str, n_iter: i
     return trees, base, curve
 
 
-def boosted_predict(df: DataFrame, trees, base: float, rate: float, loss: str,
-                    out: str = "prediction") -> DataFrame:
-    """Prediction of a Newton-boosted model, in the response scale."""
-    frame = df.withColumn("__f", F.lit(base))
-    for tree in trees:
-        frame = tree.setPredictionCol("__step").transform(frame) \
-            .withColumn("__f", F.col("__f") + rate * F.col("__step")).drop("__step")
-    resp = F.col("__f") if loss == "squared" else F.exp(F.col("__f"))
-    return frame.withColumn(out, resp).drop("__f")
+def boosted_pipeline(prep: PipelineModel, trees: list, base: float, rate: float, loss: str) -> PipelineModel:
+    """A Newton-boosted model as a pipeline that can be saved; it predicts in the response scale."""
+    steps = [f"__step_{i}" for i in range(len(trees))]
+    margin = f"{base!r}D + {rate!r}D * ({' + '.join(steps)})"
+    response = margin if loss == "squared" else f"exp({margin})"
+    total = SQLTransformer(
+        statement=f"SELECT * EXCEPT ({', '.join(steps)}), {response} AS prediction FROM __THIS__")
+    return PipelineModel([*prep.stages, *[t.setPredictionCol(s) for t, s in zip(trees, steps)], total])
 
 
 def attribution(scored_model, df: DataFrame, features: list[str], baselines: dict,

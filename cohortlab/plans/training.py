@@ -17,7 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab import presets
@@ -118,6 +118,25 @@ def fit_folds_and_final(pipeline: Pipeline, frame: DataFrame, k: int) -> list[Pi
     return [*folds, Pipeline(stages=[*stages, booster.copy({booster.maxIter: rounds})]).fit(frame)]
 
 
+def boost_folds_and_final(pipeline: Pipeline, frame: DataFrame, k: int, loss: str) -> list[PipelineModel]:
+    """The same for a Newton-boosted ``loss``: each fold keeps the rounds up to its lowest held-out deviance."""
+    *stages, booster = pipeline.getStages()
+    prep = Pipeline(stages=stages).fit(frame)
+    ready = prep.transform(frame)
+    depth, rate = booster.getMaxDepth(), booster.getStepSize()
+
+    def boosted(train: DataFrame, valid: DataFrame | None, rounds: int) -> tuple[int, PipelineModel]:
+        trees, base, curve = models.newton_boost(train, valid, loss, rounds, depth, rate)
+        best = rounds if valid is None else min(curve, key=lambda row: row[2])[0]
+        return best, models.boosted_pipeline(prep, trees[:best], base, rate, loss)
+
+    folds = run_concurrently(frame.sparkSession, [
+        lambda f=fold: boosted(ready.where(F.col("fold") != f), ready.where(F.col("fold") == f), booster.getMaxIter())
+        for fold in range(k)])
+    rounds = max(1, round(sum(best for best, _ in folds) / k))
+    return [*[model for _, model in folds], boosted(ready, None, rounds)[1]]
+
+
 def with_mean_row(per_fold: DataFrame) -> DataFrame:
     """Fold metrics and their mean over the folds, in a row whose fold is null."""
     return per_fold.unionByName(per_fold.agg(
@@ -179,11 +198,16 @@ def train_classifier(spark: SparkSession, base_dir: str, root: str | None = None
 
 def train_regressor(spark: SparkSession, base_dir: str, root: str | None = None,
                     params: dict | None = None, k: int = 5, seed: int = presets.DEFAULT_SEED,
-                    exclude=None) -> ModelRun:
-    """Out-of-fold value predictions for training successes (fit on log1p value) and a refit."""
+                    exclude=None, loss: str = "squared") -> ModelRun:
+    """Out-of-fold value predictions for training successes and a refit.
+
+    The ``squared`` loss is fitted on log1p of the value; ``tweedie`` and
+    ``poisson`` are fitted on the value itself.
+    """
     exclude = tuple(presets.DEFAULT_ABLATION_EXCLUDE if exclude is None else exclude)
-    settings = {"role": "regressor", "params": params or {}, "k": k, "seed": seed,
-                "exclude": list(exclude), "split": MODEL_SPLIT, "target": "log1p", "rounds": "stopped early"}
+    target = "log1p" if loss == "squared" else "value"
+    settings = {"role": "regressor", "params": params or {}, "k": k, "seed": seed, "loss": loss,
+                "exclude": list(exclude), "split": MODEL_SPLIT, "target": target, "rounds": "stopped early"}
     root = (root or storage_root(spark) + "/models").rstrip("/")
     run = ModelRun(spark, f"{root}/regressor-{_key(spark, base_dir, settings)}")
     if run.exists:
@@ -192,17 +216,19 @@ def train_regressor(spark: SparkSession, base_dir: str, root: str | None = None,
     rows = split_store(spark, base_dir, **MODEL_SPLIT) \
         .where((F.col("split") == "train") & (F.col("cleared_sieve") == 1))
     numeric, categorical = feature_roles(rows, exclude)
+    label = F.log1p("composite_value") if target == "log1p" else F.greatest("composite_value", F.lit(0.0))
     frame = models.model_frame(
-        rows.withColumns({"label": F.log1p("composite_value"), "y_true": F.col("composite_value")}),
+        rows.withColumns({"label": label, "y_true": F.col("composite_value")}),
         numeric, categorical, keep=KEYS + ["label", "y_true"])
     frame = assign_folds(frame, k, seed).checkpoint()
     pipeline = models.regressor_pipeline(numeric, categorical, params=params)
-    *fold_models, final = fit_folds_and_final(pipeline, frame, k)
+    *fold_models, final = fit_folds_and_final(pipeline, frame, k) if loss == "squared" else \
+        boost_folds_and_final(pipeline, frame, k, loss)
     parts = []
     for fold, fitted in enumerate(fold_models):
         scored = fitted.transform(frame.where(F.col("fold") == fold))
         parts.append(scored.select(*KEYS, "fold", "y_true",
-                                   F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("oof_pred")))
+                                   F.greatest(predicted_value(target), F.lit(0.0)).alias("oof_pred")))
     oof = parts[0]
     for part in parts[1:]:
         oof = oof.unionByName(part)
@@ -215,11 +241,24 @@ def train_regressor(spark: SparkSession, base_dir: str, root: str | None = None,
     with_mean_row(per_fold).write.mode("overwrite").parquet(f"{run.path}/fold_metrics")
     final.write().overwrite().save(f"{run.path}/model")
     write_json(spark, f"{run.path}/metadata", {
-        "contract": _contract(numeric, categorical).to_json(), "target": "log1p",
+        "contract": _contract(numeric, categorical).to_json(), "target": target,
         "numeric": numeric, "categorical": categorical, "settings": settings})
     return ModelRun(spark, run.path)
 
 
+def predicted_value(target: str) -> Column:
+    """A regressor's prediction in the units of the value."""
+    return F.expm1("prediction") if target == "log1p" else F.col("prediction")
+
+
+def export_run(run: ModelRun, out_dir: str) -> None:
+    """Write a model's out-of-fold rows, fold metrics and ranked importances as CSV folders with headers."""
+    tables = {"oof": run.oof(), "fold_metrics": run.fold_metrics(),
+              "feature_importance": models.importances(run.spark, run.model())}
+    for name, table in tables.items():
+        table.write.option("header", True).csv(f"{out_dir.rstrip('/')}/{name}")
+
+
 def classifier_training(spark: SparkSession, base_dir: str) -> DataFrame:
     """Out-of-fold raw and calibrated success probabilities of training entrants."""
     return train_classifier(spark, base_dir).oof().select(
@@ -253,7 +292,7 @@ def probabilities(run: ModelRun, features: DataFrame, keep=KEYS) -> DataFrame:
 
 def conditional_values(run: ModelRun, features: DataFrame, keep=KEYS) -> DataFrame:
     scored = score(run, features, keep)
-    return scored.select(*keep, F.expm1("prediction").alias("conditional_value"))
+    return scored.select(*keep, predicted_value(run.meta["target"]).alias("conditional_value"))
 
 
 def batch_inference(spark: SparkSession, base_dir: str, years: list[int] | None = None,

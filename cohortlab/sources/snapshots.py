@@ -114,20 +114,24 @@ def transcode_files(spark: SparkSession, pattern: str, out_dir: str,
     A file that is entirely valid UTF-8 is kept as UTF-8; any other file is
     decoded as Windows-1252.  Source files are only read.  Returns one row per
     file: path, period, encoding and the number of data lines (header excluded).
+    An empty file has no lines and no row.
+
+    Files are read, judged and decoded line by line, in as many tasks as they
+    have splits; only the sorted writing of one file stays in one task, which
+    streams it.
     """
-    files = spark.read.format("binaryFile").load(pattern).select("path", "content")
-    valid = F.is_valid_utf8(F.col("content").cast("string"))
-    decoded = files.select(
-        "path", F.regexp_extract("path", period_pattern, 1).cast("int").alias("period"),
-        F.when(valid, F.lit("utf-8")).otherwise(F.lit("cp1252")).alias("encoding"),
-        F.when(valid, F.decode("content", "UTF-8")).otherwise(cp1252_text(F.col("content")))
-        .alias("text"))
-    body = F.regexp_replace("text", r"\r?\n$", "")
-    # One row per file keeps its lines in order; the text writer adds the final newline.
-    decoded.select("period", body.alias("value")).write.mode("overwrite").partitionBy("period") \
-        .text(out_dir)
-    return decoded.select("path", "period", "encoding",
-                          (F.size(F.split(body, r"\r?\n")) - 1).cast("bigint").alias("rows"))
+    lines = spark.read.option("lineSep", "\n").text(pattern).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"), "value")
+    files = lines.groupBy("file").agg(F.bool_and(F.is_valid_utf8("value")).alias("valid"),
+                                      (F.count(F.lit(1)) - 1).alias("rows")) \
+        .withColumn("period", F.regexp_extract("file", period_pattern, 1).cast("int"))
+    text = F.when(F.col("valid"), F.col("value")).otherwise(cp1252_text(F.col("value").cast("binary")))
+    lines.join(files, "file").select("period", "file", "block", "line", text.alias("value")) \
+        .repartition("period", "file").sortWithinPartitions("period", "file", "block", "line") \
+        .select("period", "value").write.mode("overwrite").partitionBy("period").text(out_dir)
+    return files.select(F.col("file").alias("path"), "period",
+                        F.when(F.col("valid"), F.lit("utf-8")).otherwise(F.lit("cp1252")).alias("encoding"), "rows")
 
 
 def land_tables(tables: dict[str, DataFrame], store: str, period_cols: dict[str, str] | None = None) -> None:

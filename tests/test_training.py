@@ -160,3 +160,24 @@ def test_every_entrant_has_a_best_group(spark, sf001, classifier):
 
 def test_gamma_regression(spark, sf001):
     assert training.glm_regressor(spark, sf001, family="gamma").where("prediction <= 0").count() == 0
+
+
+def test_tweedie_regressor_is_trained_saved_and_exported(spark, sf0001, scratch_dir):
+    run = training.train_regressor(spark, sf0001, params={"maxIter": 3, "stepSize": 0.3}, k=2, loss="tweedie")
+    rows = training.split_store(spark, sf0001, **training.MODEL_SPLIT).where("split = 'train' and cleared_sieve = 1")
+    assert run.oof().count() == rows.count()
+    values = training.conditional_values(run, rows)
+    assert values.where("conditional_value <= 0").count() == 0
+    assert values.select("conditional_value").distinct().count() > 1
+    training.export_run(run, scratch_dir + "/export")
+    found = spark.read.option("header", True).csv(scratch_dir + "/export/feature_importance")
+    assert found.count() == len(run.meta["numeric"] + run.meta["categorical"])
+    assert spark.read.option("header", True).csv(scratch_dir + "/export/oof").count() == rows.count()
+
+
+def test_learning_curves_fall(spark, sf0001):
+    curves = training.learning_curves(spark, sf0001, n_iter=3).collect()
+    assert {(r.loss, r.iteration) for r in curves} == {(x, i) for x in ("squared", "tweedie", "poisson") for i in (1, 2, 3)}
+    for loss in ("squared", "tweedie", "poisson"):
+        train = [r.train_loss for r in sorted(curves, key=lambda r: r.iteration) if r.loss == loss]
+        assert train == sorted(train, reverse=True)
