@@ -26,8 +26,11 @@ from cohortlab.llm.words import row_slices
 
 #: How a text is split before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_PAIRS = 1 << 20
-REMEMBERED_PIECES = 1 << 18
+REMEMBERED_PAIRS = 1 << 17
+REMEMBERED_PIECES = 1 << 16
+REMEMBERED_CHUNKS = 500_000
+#: Ids that are decoded at a time (one row at least).
+DECODED_IDS = 1 << 20
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
@@ -42,19 +45,26 @@ class BytePairEncoder:
         self.ranks = ranks
         self.tokens = {i: token for token, i in ranks.items()}
         self._split = regex.compile(pattern)
-        self._fits = lru_cache(REMEMBERED_PAIRS)(self._are_neighbours)
+        self._fits = lru_cache(REMEMBERED_PAIRS)(self.are_neighbours)
         self._piece = lru_cache(REMEMBERED_PIECES)(self.encode_piece)
         self._matches = ahocorasick.Automaton()
+        self._halves: dict[int, tuple[int, int]] = {}
         for token, i in ranks.items():
             # A token that its own bytes don't merge to can only be a whole piece.
-            if self._merged(token) == [token]:
-                self._matches.add_word(token.decode("latin-1"), (len(token), i))
+            parts = self.merged(token, 2)
+            if len(parts) <= 2:
+                self._matches.add_word(token.decode("latin-1"), i)
+                if len(parts) == 2:
+                    self._halves[i] = ranks[parts[0]], ranks[parts[1]]
         self._matches.make_automaton()
+        #: The next shorter token that a token starts with.
+        self._shorter = {i: next((ranks[t[:n]] for n in range(len(t) - 1, 0, -1) if t[:n].decode("latin-1")
+                                  in self._matches), None) for t, i in ranks.items()}
 
-    def _merged(self, piece: bytes) -> list[bytes]:
-        """The definition: merge the pair of lowest rank until none is left.  For short pieces."""
+    def merged(self, piece: bytes, least: int = 1) -> list[bytes]:
+        """The definition: merge the pair of lowest rank until none, or ``least`` parts, are left.  For short pieces."""
         parts = [piece[i:i + 1] for i in range(len(piece))]
-        while len(parts) > 1:
+        while len(parts) > least:
             rank, at = min((self.ranks.get(a + b, 1 << 60), i)
                            for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False)))
             if rank == 1 << 60:
@@ -62,40 +72,54 @@ class BytePairEncoder:
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
-    def _are_neighbours(self, left: int, right: int) -> bool:
-        a, b = self.tokens[left], self.tokens[right]
-        return self._merged(a + b) == [a, b]
+    def are_neighbours(self, left: int, right: int) -> bool:
+        """Whether merging the joined bytes of two tokens gives these two tokens.
+
+        Takes their merges back, the latest first, and looks whether the parts
+        beside the border would have merged before the merge just taken back.
+        Of equal ranks, the left one merges first.
+        """
+        tokens, ranks, halves = self.tokens, self.ranks, self._halves
+        before = 1 << 60
+        while True:
+            if ranks.get(tokens[left] + tokens[right], before) < before:
+                return False
+            if left > right and left in halves:
+                before, left = left, halves[left][1]
+            elif right in halves:
+                before, right = right + 1, halves[right][0]
+            else:
+                return True
 
     def encode_piece(self, piece: bytes) -> list[int]:
         """Ids of one match of the split pattern."""
         whole = self.ranks.get(piece)
         if whole is not None:
             return [whole]
-        choices: list[list[tuple[int, int]]] = [[] for _ in piece]
-        for end, (length, i) in self._matches.iter(piece.decode("latin-1")):
-            choices[end - length + 1].append((length, i))
-        fits, size = self._fits, len(piece)
+        text, size, tokens = piece.decode("latin-1"), len(piece), self.tokens
+        fits, shorter, longest = self._fits, self._shorter, self._matches.iter_long
         ids: list[int] = []
-        starts: list[int] = []
-        left = [len(c) for c in choices]  # choices not yet tried at each place, the longest last
-        dead = bytearray(size + 1)
+        # Most often the longest matches in a row are the answer.
         at = 0
+        for end, i in longest(text):
+            if ids and not fits(ids[-1], i):
+                break
+            ids.append(i)
+            at = end + 1
+        dead = set()
         while at < size:
-            while left[at]:
-                left[at] -= 1
-                length, i = choices[at][left[at]]
-                if not dead[at + length] and (not ids or fits(ids[-1], i)):
-                    ids.append(i)
-                    starts.append(at)
-                    at += length
+            i = next(longest(text, at))[1]
+            while True:
+                while i is not None and (at + len(tokens[i]) in dead or (ids and not fits(ids[-1], i))):
+                    i = shorter[i]
+                if i is not None:
                     break
-            else:
-                dead[at] = 1
-                at = starts.pop()
-                ids.pop()
-                continue
-            if at < size:
-                left[at] = len(choices[at])
+                dead.add(at)
+                i = ids.pop()
+                at -= len(tokens[i])
+                i = shorter[i]
+            ids.append(i)
+            at += len(tokens[i])
         return ids
 
     def encode_chunks(self, chunks: list[bytes]) -> list[list[int]]:
@@ -106,7 +130,7 @@ class BytePairEncoder:
 
 @lru_cache(2)
 def _encoder(content: bytes) -> ChunkEncoder:
-    return ChunkEncoder(BytePairEncoder(read_ranks(content)).encode_chunks)
+    return ChunkEncoder(BytePairEncoder(read_ranks(content)).encode_chunks, REMEMBERED_CHUNKS)
 
 
 @lru_cache(2)
@@ -136,9 +160,9 @@ class BytePairCodec:
         def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encoder = _encoder(content.value)
             for texts in batches:
-                parts = [encoder(part) for part in row_slices(texts)]
-                yield pa.chunked_array([pa.ListArray.from_arrays(pa.array(rows.astype(np.int32)), pa.array(flat))
-                                        for flat, rows in parts], pa.list_(pa.int32())).combine_chunks()
+                for part in row_slices(texts):
+                    flat, rows = encoder(part)
+                    yield pa.ListArray.from_arrays(pa.array(rows.astype(np.int32)), pa.array(flat))
 
         return ids(text)
 
@@ -149,7 +173,7 @@ class BytePairCodec:
         @F.arrow_udf("binary")
         def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             data, ends = _pieces(content.value)
-            for lists in batches:
+            for lists in (part for batch in batches for part in row_slices(batch, DECODED_IDS)):
                 flat = np.asarray(lists.flatten(), dtype=np.int64)
                 rows = np.concatenate(([0], np.cumsum(np.asarray(pc.fill_null(pc.list_value_length(lists), 0)))))
                 out = []

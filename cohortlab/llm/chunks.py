@@ -46,8 +46,8 @@ def is_inner_chunk(chunk: bytes) -> bool:
 class ChunkEncoder:
     """Token ids of whole string arrays; ``encode`` turns a list of chunks into lists of ids."""
 
-    def __init__(self, encode: Callable[[list[bytes]], list[list[int]]]):
-        self._encode = encode
+    def __init__(self, encode: Callable[[list[bytes]], list[list[int]]], remembered: int = CACHED_CHUNKS):
+        self._encode, self._most = encode, remembered
         self._forget()
 
     def _forget(self) -> None:
@@ -79,7 +79,7 @@ class ChunkEncoder:
             return np.zeros(0, np.int32), np.zeros(len(offsets), np.int64)
         hashes = spans_of_hashes(data, starts[:-1], starts[1:])
         keys, first, which = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self._place) + len(keys) > CACHED_CHUNKS:
+        if len(self._place) + len(keys) > self._most:
             self._forget()
         names = keys.tolist()
         place = [self._place.get(k, -1) for k in names]

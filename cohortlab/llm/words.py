@@ -125,8 +125,9 @@ def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> Iterator[np.ndar
 
 
 def row_slices(texts: pa.Array, most_bytes: int = 4 * BLOCK_BYTES) -> Iterator[pa.Array]:
-    """Consecutive slices of about ``most_bytes`` of text each (one row at least)."""
-    lengths = np.asarray(pc.fill_null(pc.binary_length(texts), 0), dtype=np.int64)
+    """Consecutive slices of about ``most_bytes`` of text, or as many list elements, each (one row at least)."""
+    length = pc.list_value_length if pa.types.is_list(texts.type) else pc.binary_length
+    lengths = np.asarray(pc.fill_null(length(texts), 0), dtype=np.int64)
     part = np.cumsum(lengths) // most_bytes
     cuts = np.concatenate(([0], np.flatnonzero(part[1:] != part[:-1]) + 1, [len(texts)])) if len(texts) else [0]
     for a, b in zip(cuts[:-1], cuts[1:], strict=True):
