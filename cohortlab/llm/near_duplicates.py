@@ -33,7 +33,7 @@ from cohortlab.llm.storage import hinted, written
 from cohortlab.llm.words import SHINGLE_WORDS, row_slices, shingle_sets
 
 SKETCH_SIZE = 64
-INDEX_VALUES = 8
+COUNTED_VALUES = 16
 FREQUENT_VALUES = 100_000
 FREQUENT_ROWS = 50
 _MARGIN = 4.0
@@ -61,7 +61,7 @@ def frequent_shingles(texts: DataFrame, shingle_words: int = SHINGLE_WORDS,
                 sets = list(shingle_sets(part, shingle_words))
                 if not sets:
                     continue
-                heads += [s[:2 * INDEX_VALUES] for s in sets]
+                heads += [s[:COUNTED_VALUES] for s in sets]
                 values = np.sort(np.concatenate(sets))
                 repeated.append(values[3:][values[3:] == values[:-3]])
             if heads:
@@ -92,9 +92,7 @@ def _signatures(docs: DataFrame, frequent: np.ndarray, percent: int, shingle_wor
                     if n and len(frequent):
                         hot = frequent[np.minimum(np.searchsorted(frequent, s), len(frequent) - 1)] == s
                     enough = n - -(-percent * n // 100) + 1
-                    # With few frequent values, the rest are similar enough for the usual number of values.
-                    most = enough if 10 * int(hot.sum()) > n else min(enough, INDEX_VALUES)
-                    index.append(np.concatenate((s[~hot][:most], s[hot]))[:most] if n else s)
+                    index.append(np.concatenate((s[~hot][:enough], s[hot]))[:enough] if n else s)
                     sketches.append(s[:SKETCH_SIZE])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(row, len(part)), pa.array(sizes, pa.int64()),

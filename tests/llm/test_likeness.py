@@ -65,6 +65,17 @@ def test_near_duplicates_match_all_pairs(spark):
     assert found.kept.tolist() == [i == g for i, g in enumerate(want)]
 
 
+def test_near_duplicates_with_added_text(spark):
+    """Copies of a very common text that go on with words of their own (made up) still join its group."""
+    common = " ".join(f"c{i}" for i in range(200))
+    texts = [f"{common} {k}" for k in range(60)]
+    texts += [" ".join([common, *(f"{k}x{i}" for i in range(40 + k % 12))]) for k in range(240)]
+    sets = [_shingles(t) for t in texts]
+    want = _groups(len(texts), lambda i, j: 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert near_duplicates(docs, percent=80).toPandas().sort_values("doc_id").component_id.tolist() == want
+
+
 def test_near_duplicates_of_odd_rows(spark):
     long = " ".join(map(str, range(60_000)))
     docs = spark.createDataFrame([(2, long), (1, long + " end"), (1, long + " end"), (None, long), (3, None)],
