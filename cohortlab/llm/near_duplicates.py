@@ -1,9 +1,9 @@
-"""Near-duplicate documents by bottom-k sketches of one hash function.
+"""Near-duplicate documents by the first values of their shingle sets under one hash function.
 
 Every document becomes the set of its distinct five-word shingles, hashed
 once.  The values it retains for the index go into inverted lists; documents
-that meet in a list are candidates, the sketch of their union estimates their
-similarity, and the full sets confirm it.
+that meet in a list are candidates, their retained values rule out most of those
+that can't be similar, and the full sets confirm the rest.
 
 Two things keep the lists short without losing a link:
 
@@ -32,11 +32,10 @@ from cohortlab.llm.components import connected_components
 from cohortlab.llm.storage import hinted, written
 from cohortlab.llm.words import SHINGLE_WORDS, row_slices, shingle_sets
 
-SKETCH_SIZE = 64
 COUNTED_VALUES = 16
 FREQUENT_VALUES = 100_000
 FREQUENT_ROWS = 50
-_MARGIN = 4.0
+_TWO, _LAST = np.uint64(2), np.uint64(1 << 62)
 
 
 def _lists(arrays: list[np.ndarray]) -> pa.Array:
@@ -77,13 +76,13 @@ def frequent_shingles(texts: DataFrame, shingle_words: int = SHINGLE_WORDS,
 
 
 def _signatures(docs: DataFrame, frequent: np.ndarray, percent: int, shingle_words: int) -> DataFrame:
-    """Per document: set size, digest of the set, values for the index, and the bottom-k sketch."""
+    """Per document: set size, digest of the set, and its values for the index in their common order."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row = 0
             for part in row_slices(batch.column(1)):
-                sizes, digests, index, sketches = [], [], [], []
+                sizes, digests, index = [], [], []
                 for s in shingle_sets(part, shingle_words):
                     n = len(s)
                     sizes.append(n)
@@ -92,38 +91,55 @@ def _signatures(docs: DataFrame, frequent: np.ndarray, percent: int, shingle_wor
                     if n and len(frequent):
                         hot = frequent[np.minimum(np.searchsorted(frequent, s), len(frequent) - 1)] == s
                     enough = n - -(-percent * n // 100) + 1
-                    index.append(np.concatenate((s[~hot][:enough], s[hot]))[:enough] if n else s)
-                    sketches.append(s[:SKETCH_SIZE])
+                    # Two bits of the hash make room for the order: frequent values last, and no sign.
+                    kept = np.concatenate((s[~hot][:enough] >> _TWO, (s[hot] >> _TWO) | _LAST))
+                    index.append(kept[:enough] if n else s)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(row, len(part)), pa.array(sizes, pa.int64()),
-                     pa.array(digests, pa.binary()), _lists(index), _lists(sketches)],
-                    ["id", "n", "digest", "index", "sketch"])
+                     pa.array(digests, pa.binary()), _lists(index)],
+                    ["id", "n", "digest", "index"])
                 row += len(part)
 
-    return docs.select("id", "text").mapInArrow(
-        sign, "id long, n long, digest binary, index array<long>, sketch array<long>")
+    return docs.select("id", "text").mapInArrow(sign, "id long, n long, digest binary, index array<long>")
 
 
-def _sketch_similarity(a: str, b: str):
-    """Estimate of the similarity of two sets: the shared part of the bottom-k sketch of their union."""
-    union = F.slice(F.array_sort(F.array_union(a, b)), 1, SKETCH_SIZE)
-    shared = F.size(F.array_intersect(union, F.array_intersect(a, b)))
-    return shared / F.size(union), F.size(union)
+def most_shared(a: np.ndarray, b: np.ndarray, n_a: int, n_b: int) -> int:
+    """Upper bound of the values that two sets of ``n_a`` and ``n_b`` share, from the first of each in order.
+
+    Up to the smaller of the two last values both sets are known, so what only
+    one of them has there is missing from the other.
+    """
+    a, b = a[:np.searchsorted(a, b[-1], "right")], b[:np.searchsorted(b, a[-1], "right")]
+    if not len(a) or not len(b):
+        return min(n_a - len(a), n_b - len(b))
+    both = int((b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum())
+    return both + min(n_a - len(a), n_b - len(b))
+
+
+def _possible(pairs: DataFrame, percent: int) -> DataFrame:
+    """Of the pairs, those that their values in the index don't rule out; no similar pair is lost."""
+
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = [batch.column(name).to_numpy() for name in ("n_a", "n_b")]
+            (ends_a, flat_a), (ends_b, flat_b) = (
+                (np.asarray(c.offsets) - c.offsets[0].as_py(), np.asarray(c.flatten()))
+                for c in (batch.column("index_a"), batch.column("index_b")))
+            shared = np.array([
+                most_shared(flat_a[ends_a[i]:ends_a[i + 1]], flat_b[ends_b[i]:ends_b[i + 1]], sizes[0][i], sizes[1][i])
+                for i in range(len(batch))], dtype=np.int64)
+            yield batch.select(["a", "b", "n_a", "n_b"]).filter(
+                pa.array(100 * shared >= percent * (sizes[0] + sizes[1] - shared)))
+
+    return pairs.mapInArrow(possible, "a long, b long, n_a long, n_b long")
 
 
 def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int, shingle_words: int) -> DataFrame:
     """Of the pairs (a, b), those whose full shingle sets are similar enough."""
-    sketches = nodes.select("node", "n", "sketch")
     near = pairs
     for side in ("a", "b"):
-        near = near.join(sketches.toDF(side, f"n_{side}", f"sketch_{side}"), side)
-    estimate, size = _sketch_similarity("sketch_a", "sketch_b")
-    least = percent / 100
-    # A true link falls below this bound about once in 30,000 times at the threshold itself.
-    slack = _MARGIN * F.sqrt(F.lit(least * (1 - least)) / size)
-    whole = (F.col("n_a") <= SKETCH_SIZE / 2) & (F.col("n_b") <= SKETCH_SIZE / 2)
-    near = written(near.where(F.when(whole, estimate >= least - 1e-9).otherwise(estimate >= least - slack))
-                   .select("a", "b", "n_a", "n_b"), "near-pairs")
+        near = near.join(nodes.select("node", "n", "index").toDF(side, f"n_{side}", f"index_{side}"), side)
+    near = written(_possible(near, percent), "near-pairs")
 
     wanted = near.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     wanted = written(nodes.select("node", "id", "digest").join(wanted, "node"), "near-nodes")
@@ -182,8 +198,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     signed = written(_signatures(docs, frequent, percent, shingle_words), "signatures")
 
     nodes = (signed.where("n > 0").groupBy("digest")
-             .agg(F.min_by(F.struct("n", "index", "sketch"), "id").alias("one"), F.min("id").alias("id"),
-                  F.any_value(F.struct("n", "index", "sketch")).alias("any")))
+             .agg(F.min_by(F.struct("n", "index"), "id").alias("one"), F.min("id").alias("id"),
+                  F.any_value(F.struct("n", "index")).alias("any")))
     nodes = written(nodes.select(F.monotonically_increasing_id().alias("node"), "id", "digest",
                                  F.coalesce("one", "any").alias("one")).select("node", "id", "digest", "one.*"),
                     "distinct-sets")

@@ -17,7 +17,7 @@ from cohortlab.llm import fingerprints
 from cohortlab.llm.chat import FOLLOWS, INSERT_COST, LAST, MERGE_COST, RELABEL_COST, ROLES, formatted_chats, repair
 from cohortlab.llm.context_trees import text_scores
 from cohortlab.llm.embeddings import near_vectors
-from cohortlab.llm.near_duplicates import near_duplicates
+from cohortlab.llm.near_duplicates import most_shared, near_duplicates
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -76,6 +76,23 @@ def test_near_duplicates_with_added_text(spark):
     assert near_duplicates(docs, percent=80).toPandas().sort_values("doc_id").component_id.tolist() == want
 
 
+def test_near_duplicates_that_look_apart_in_a_sample(spark):
+    """Made-up texts that share 86 % of their shingles, but only 42 of the 64 with the smallest hashes."""
+    words = [f"31241.{i}" for i in range(476)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[:408]))], "doc_id long, text string")
+    assert [r.component_id for r in near_duplicates(docs, percent=85).collect()] == [1, 1]
+
+
+def test_most_shared_is_never_too_low():
+    rng = np.random.default_rng(5)
+    for _ in range(300):
+        a, b = (np.unique(rng.integers(0, 60, rng.integers(1, 60))) for _ in range(2))
+        known = [s[:rng.integers(1, len(s) + 1)] for s in (a, b)]
+        both = len(np.intersect1d(a, b))
+        assert both <= most_shared(*known, len(a), len(b))
+        assert both == most_shared(a, b, len(a), len(b)) or a[-1] != b[-1]
+
+
 def test_near_duplicates_of_odd_rows(spark):
     long = " ".join(map(str, range(60_000)))
     docs = spark.createDataFrame([(2, long), (1, long + " end"), (1, long + " end"), (None, long), (3, None)],
