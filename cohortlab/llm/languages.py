@@ -71,16 +71,19 @@ class _Choice:
     names: list[str]
     columns: list[tuple[int, int, int]]
 
-    def probabilities(self, margins: np.ndarray) -> np.ndarray:
-        """Mean of the pairwise probabilities of each name (rows sum to 1)."""
-        if len(self.names) == 1:
-            return np.ones((len(margins), 1))
-        out = np.zeros((len(margins), len(self.names)))
+    def best(self, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Place of the name that does best on average, and its lowest probability against any other.
+
+        A clear winner is close to 1 however many names there are.
+        """
+        total, lowest = np.zeros((len(margins), len(self.names))), np.ones((len(margins), len(self.names)))
         for i, j, column in self.columns:
             p = sigmoid(margins[:, column])
-            out[:, i] += p
-            out[:, j] += 1 - p
-        return out / out.sum(axis=1, keepdims=True)
+            for name, own in ((i, p), (j, 1 - p)):
+                total[:, name] += own
+                lowest[:, name] = np.minimum(lowest[:, name], own)
+        best = total.argmax(axis=1)
+        return best, lowest[np.arange(len(margins)), best]
 
 
 @dataclass
@@ -93,7 +96,7 @@ class LanguageModel:
     languages: dict[str, _Choice]
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Most likely language and its probability for each text."""
+        """Most likely language of each text, and how certain it is (0 to 1) against its closest rivals."""
         names, scores = [np.zeros(0, object)], [np.zeros(0)]
         for part in row_slices(texts, BLOCK_BYTES):
             total, grams = np.zeros((len(part), len(self.bias))), np.zeros(len(part))
@@ -105,14 +108,13 @@ class LanguageModel:
                     total[full] += np.add.reduceat(found, offsets[full], axis=0)
                     grams[full] += np.add.reduceat(inside, offsets[full], dtype=np.int64)
             margins = total / np.maximum(grams, 1)[:, None] + self.bias
-            family = self.families.probabilities(margins)
-            best = family.argmax(axis=1)
-            name, score = np.empty(len(part), object), family.max(axis=1)
+            best, score = self.families.best(margins)
+            name = np.empty(len(part), object)
             for k, group in enumerate(self.families.names):
                 rows = np.flatnonzero(best == k)
-                within = self.languages[group].probabilities(margins[rows])
-                name[rows] = np.array(self.languages[group].names, object)[within.argmax(axis=1)]
-                score[rows] *= within.max(axis=1)
+                within, certain = self.languages[group].best(margins[rows])
+                name[rows] = np.array(self.languages[group].names, object)[within]
+                score[rows] *= certain
             has_letter = np.asarray(pc.fill_null(pc.match_substring_regex(part, r"\p{L}"), False))
             name[~has_letter], score[~has_letter] = UNDETERMINED, 0.0
             names.append(name)

@@ -14,7 +14,7 @@ from cohortlab.llm import languages, quality, queries
 from cohortlab.llm.near_duplicates import near_duplicates
 from cohortlab.llm.storage import hinted, written
 
-#: Below this probability a text's language counts as unknown.
+#: Below this certainty a text's language counts as unknown.
 LEAST_LANGUAGE_SCORE = 0.4
 NEAR_PERCENT = 80
 

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from cohortlab.llm import languages, quality, queries, toxicity
 from cohortlab.llm.learning import labelled_texts
 
@@ -30,6 +31,20 @@ def test_language_families_and_odd_texts(spark):
     assert ((scores >= 0) & (scores <= 1)).all()
 
 
+def test_clear_texts_pass_whatever_the_number_of_languages(spark):
+    sentences = SENTENCES | {
+        "it": "il tempo era bello e camminavano con i loro amici per la vecchia città",
+        "pt": "o tempo estava bom e eles caminhavam com os seus amigos pela cidade velha",
+        "fi": "sää oli kaunis ja he kävelivät ystäviensä kanssa vanhan kaupungin läpi",
+        "hu": "az idő szép volt és a barátaikkal sétáltak át a régi városon",
+        "tr": "hava güzeldi ve arkadaşlarıyla birlikte eski şehirde yürüdüler",
+        "pl": "pogoda była ładna i szli ze swoimi przyjaciółmi przez stare miasto"}
+    rows = [(i, _mixed(s, i), lang) for lang, s in sentences.items() for i in range(16)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.groupBy("lang").count().where("count = 16").count() == len(sentences)
+
+
 def test_language_without_training_rows(spark):
     model = languages.fit_languages(spark.createDataFrame([], "text string, lang string"))
     assert model.predict(pa.array(["some text"]))[0].tolist() == ["und"]
