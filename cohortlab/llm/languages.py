@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.llm.learning import Rows, collected_rows, descend, labelled_sample, sigmoid
+from cohortlab.llm.learning import Rows, collected_rows, descend, sigmoid
 from cohortlab.llm.words import BLOCK_BYTES, row_slices, text_bytes
 
 #: Families of common languages by ISO 639-1 code; any other code is a family of its own.
@@ -29,7 +29,8 @@ FAMILIES = {
 UNDETERMINED = "und"
 NGRAMS = (1, 2, 3)
 BITS = 13
-TRAINING_ROWS = 2000
+#: Texts to train on, in equal parts for each language, but not fewer than ``LANGUAGE_ROWS`` for any.
+TRAINING_ROWS, LANGUAGE_ROWS = 2000, 50
 
 #: Letters count in lower case; every other ASCII byte is a gap.
 _LETTERS = np.array([b | 32 if chr(b).isalpha() and b < 128 else b if b > 127 else 32 for b in range(256)], np.uint8)
@@ -143,17 +144,31 @@ def _machine(x: np.ndarray, positive: np.ndarray) -> tuple[np.ndarray, float]:
     return scale * w[:-1] * spread, scale * float(w[-1] - (w[:-1] * spread) @ centre)
 
 
+def _sample(known: DataFrame, most_rows: int) -> DataFrame:
+    """All rows if they are ``most_rows`` at most, else about as many different texts of each language."""
+    key = F.xxhash64(F.lit(17), "text")
+    found = (known.groupBy("label").agg(F.count("*").alias("rows"), F.approx_count_distinct(key).alias("texts"))
+             .collect())
+    if sum(r["rows"] for r in found) <= most_rows:
+        return known
+    each = max(LANGUAGE_ROWS, most_rows // len(found))
+    shares = F.create_map(*(F.lit(x) for r in found for x in (r["label"], min(1.0, each / max(1, r["texts"])))))
+    chosen = F.pmod(key, F.lit(1 << 40)) / float(1 << 40) < shares[F.col("label")]
+    return known.where(chosen).distinct().sortWithinPartitions("label", "text")
+
+
 def fit_languages(rows: DataFrame, text_col: str = "text", lang_col: str = "lang",
                   families: dict[str, tuple[str, ...]] = FAMILIES, most_rows: int = TRAINING_ROWS) -> LanguageModel:
-    """Train on a sample of ``most_rows`` labelled texts at most.
+    """Train on a sample of about ``most_rows`` labelled texts, in equal parts for each language.
 
+    A language has ``LANGUAGE_ROWS`` texts in it, or all it has, however rare it is.
     Rows without a text or a language are left out.  Languages that share no
     family are told apart in the first step.  Without any labelled row, every
     text is undetermined.
     """
     known = (rows.select(F.col(text_col).alias("text"), F.col(lang_col).alias("label"))
              .where("text is not null and label is not null"))
-    sparse, labels = collected_rows(labelled_sample(known, most_rows), _features)
+    sparse, labels = collected_rows(_sample(known, most_rows), _features)
     x = np.zeros((len(sparse), 1 << BITS), dtype=np.float32)
     x[sparse.row, sparse.index] = sparse.value
     of = {lang: family for family, langs in families.items() for lang in langs}

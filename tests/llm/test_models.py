@@ -45,6 +45,13 @@ def test_clear_texts_pass_whatever_the_number_of_languages(spark):
     assert kept.groupBy("lang").count().where("count = 16").count() == len(sentences)
 
 
+def test_rare_language_is_learnt(spark):
+    rows = [(_mixed(SENTENCES["en"], i), "en") for i in range(3000)]
+    rows += [(_mixed(SENTENCES["fr"], i), "fr") for i in range(10)]
+    model = languages.fit_languages(spark.createDataFrame(rows, "text string, lang string"), most_rows=50)
+    assert model.predict(pa.array([SENTENCES["fr"], SENTENCES["en"]]))[0].tolist() == ["fr", "en"]
+
+
 def test_language_without_training_rows(spark):
     model = languages.fit_languages(spark.createDataFrame([], "text string, lang string"))
     assert model.predict(pa.array(["some text"]))[0].tolist() == ["und"]
