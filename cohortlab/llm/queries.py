@@ -20,6 +20,8 @@ from cohortlab.llm.packing import packed_documents
 #: Documents are split by the checksum of their id; one part of this many is held out of training.
 FOLDS, HELD_OUT_FOLD = 4, 2
 GOOD_QUALITY, TOXIC = 0.7, 0.3
+#: Columns of the documents table that the quality model uses beside the text.
+QUALITY_METADATA = ("n_chars",)
 NEAR_PERCENT = 85
 
 
@@ -42,14 +44,15 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> quality.FactorisationMachine:
     return quality.fit_quality(labelled_texts(docs, labels.where(~held_out()), "doc_id", "text", "quality",
-                                              quality.TRAINING_ROWS))
+                                              quality.TRAINING_ROWS, QUALITY_METADATA), QUALITY_METADATA)
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality score of every document, learnt from the labels of three quarters of them."""
     docs = _table(spark, base_dir, "documents")
     model = quality_model(docs, _table(spark, base_dir, "labels"))
-    return (docs.select("doc_id", held_out().alias("held_out"), quality.quality_score("text", model).alias("score"))
+    score = quality.quality_score("text", model, QUALITY_METADATA)
+    return (docs.select("doc_id", held_out().alias("held_out"), score.alias("score"))
             .withColumn("predicted", (F.col("score") >= GOOD_QUALITY).cast("int")))
 
 

@@ -30,7 +30,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 def keep_good_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that the quality classifier, trained on the labels table, scores below its threshold."""
     model = queries.quality_model(docs, spark.read.parquet(f"{base_dir}/labels.parquet"))
-    return (docs.withColumn("_quality", quality.quality_score("text", model))
+    return (docs.withColumn("_quality", quality.quality_score("text", model, queries.QUALITY_METADATA))
             .where(F.col("_quality") >= queries.GOOD_QUALITY).select(*docs.columns))
 
 

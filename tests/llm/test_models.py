@@ -74,6 +74,15 @@ def test_scores_of_held_out_documents(spark, sf001, job, label, least):
     assert (found.predicted == found[label]).mean() >= least
 
 
+def test_quality_uses_metadata(spark, scratch_dir):
+    """Made-up documents of one text, which only their metadata tells apart."""
+    docs = spark.range(200).selectExpr("id as doc_id", "'same text' as text", "if(id % 2 = 0, 10, 10000) as n_chars")
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    docs.selectExpr("doc_id", "int(doc_id % 2) as quality").write.parquet(f"{scratch_dir}/labels.parquet")
+    scores = {r.doc_id % 2: r.score for r in queries.document_quality(spark, scratch_dir).collect()}
+    assert scores[1] - scores[0] > 0.3
+
+
 def test_factorisation_identity():
     """The linear-time pair term equals the sum over all pairs."""
     rng = np.random.default_rng(1)
