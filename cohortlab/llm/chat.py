@@ -63,12 +63,13 @@ def formatted_chats(turns: DataFrame, id_col: str = "conv_id", turn_col: str = "
     Roles count without case and outer spaces; a null or unknown role takes
     whichever legal role is cheapest.  Turns are ordered by number, then role
     and text; a null number comes first.  A repeated row counts once.  A null
-    text is empty.  Rows without a conversation id form one conversation.
+    text is empty.  A row without a conversation id is a conversation of its own.
     A conversation is one row, since its chat is.
     """
     rows = turns.select(F.col(id_col).alias("id"), F.col(turn_col).alias("turn"),
                         F.lower(F.trim(role_col)).alias("role"), F.coalesce(text_col, F.lit("")).alias("text"))
-    chats = rows.distinct().groupBy("id").agg(F.array_sort(F.collect_list(F.struct(
+    alone = F.when(F.col("id").isNull(), F.struct("turn", "role", "text")).alias("alone")
+    chats = rows.distinct().groupBy("id", alone).agg(F.array_sort(F.collect_list(F.struct(
         F.coalesce("turn", F.lit(-(1 << 62))).alias("turn"), F.coalesce("role", F.lit("")).alias("role"),
         "text"))).alias("turns"))
 

@@ -182,6 +182,14 @@ def test_chats_with_odd_turns(spark):
     assert formatted_chats(turns.limit(0)).count() == 0
 
 
+def test_chats_without_an_id_stay_apart(spark):
+    # Made-up chat turns.
+    turns = spark.createDataFrame([(None, 0, "user", "a"), (None, 1, "user", "b"), (7, 0, "user", "c")],
+                                  "conv_id long, turn long, role string, text string")
+    chats = formatted_chats(turns).collect()
+    assert sorted((r.conv_id or 0, r.n_turns) for r in chats) == [(0, 2), (0, 2), (7, 2)]
+
+
 def _tree_score(train: list[bytes], text: bytes, depth: int) -> float:
     """Context-tree weighting by its recursive definition, for a few short texts."""
     counts: dict = {}
