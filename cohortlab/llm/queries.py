@@ -11,9 +11,12 @@ from cohortlab.llm import languages, quality, toxicity
 from cohortlab.llm.byte_pairs import BytePairCodec
 from cohortlab.llm.chat import formatted_chats
 from cohortlab.llm.context_trees import text_scores
+from cohortlab.llm.divergence import source_divergence
 from cohortlab.llm.embeddings import near_vectors
 from cohortlab.llm.fingerprints import edited_likeness
 from cohortlab.llm.learning import labelled_texts
+from cohortlab.llm.merkle import manifest, row_digest
+from cohortlab.llm.mixing import mixed
 from cohortlab.llm.near_duplicates import near_duplicates
 from cohortlab.llm.packing import packed_documents
 
@@ -23,6 +26,11 @@ GOOD_QUALITY, TOXIC = 0.7, 0.3
 #: Columns of the documents table that the quality model uses beside the text.
 QUALITY_METADATA = ("n_chars",)
 NEAR_PERCENT = 85
+#: Chance of a document in the mix by its quality label; a document without one counts as 2.
+MIX_WEIGHTS = {0: 1.0, 1: 4.0}
+UNLABELLED_WEIGHT = 2.0
+#: The tamper drill changes one row in this many.
+TAMPERED = 7
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -116,3 +124,34 @@ def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     scores = text_scores(_table(spark, base_dir, "documents"), trained=~held_out(10, 0))
     return scores.select("doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score", "bits_per_byte")
+
+
+def document_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merkle manifest of the documents, tried out on every seventh row with a changed length.
+
+    A row is verified if the version made by its leaf still ends in the
+    original root: all do but those that were tampered with.
+    """
+    docs = _table(spark, base_dir, "documents")
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % TAMPERED == 0
+    length = F.col("n_chars") + F.when(tampered, 1).otherwise(0)
+    tree = manifest(docs, "doc_id", "lang", row_digest("doc_id", "source", "lang", "n_chars", "text"),
+                    row_digest("doc_id", "source", "lang", length, "text"))
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["left"], step["right"])), "")
+    folded = F.element_at("copied", -1)
+    return tree.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+                       folded.alias("folded_root"), (folded == F.col("root")).alias("verified"))
+
+
+def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words that a mix of all sources takes of each document; those labelled as good come first."""
+    labels = _table(spark, base_dir, "labels").groupBy("doc_id").agg(F.max("quality").alias("_label"))
+    weight = F.coalesce(*[F.when(F.col("_label") == label, w) for label, w in MIX_WEIGHTS.items()],
+                        F.lit(UNLABELLED_WEIGHT))
+    docs = _table(spark, base_dir, "documents").join(labels, "doc_id", "left")
+    return mixed(docs, weight=weight).select("doc_id", "size", "source_size", "target", "taken", "epochs")
+
+
+def document_source_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distances between the sources of each language, and the terms by which each source stands out."""
+    return source_divergence(_table(spark, base_dir, "documents"))
