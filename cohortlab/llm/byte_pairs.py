@@ -48,6 +48,7 @@ class BytePairEncoder:
         self._fits = lru_cache(REMEMBERED_PAIRS)(self.are_neighbours)
         self._piece = lru_cache(REMEMBERED_PIECES)(self.encode_piece)
         self._matches = ahocorasick.Automaton()
+        self._reach = max(map(len, ranks))
         self._halves: dict[int, tuple[int, int]] = {}
         for token, i in ranks.items():
             # A token that its own bytes don't merge to can only be a whole piece.
@@ -108,7 +109,7 @@ class BytePairEncoder:
             at = end + 1
         dead = set()
         while at < size:
-            i = next(longest(text, at))[1]
+            i = next(longest(text[at:at + self._reach]))[1]
             while True:
                 while i is not None and (at + len(tokens[i]) in dead or (ids and not fits(ids[-1], i))):
                     i = shorter[i]

@@ -8,6 +8,7 @@ was seen before (most are) is looked up instead of encoded.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 import numpy as np
@@ -15,7 +16,7 @@ import pyarrow as pa
 
 from cohortlab.llm.words import spans_of_hashes, text_bytes
 
-CACHED_CHUNKS = 1_500_000
+CACHED_CHUNKS = 500_000
 
 _VISIBLE = np.zeros(256, dtype=bool)
 _VISIBLE[0x21:0x7F] = True
@@ -48,9 +49,11 @@ class ChunkEncoder:
 
     def __init__(self, encode: Callable[[list[bytes]], list[list[int]]], remembered: int = CACHED_CHUNKS):
         self._encode, self._most = encode, remembered
-        self._forget()
+        self._bases = tuple(1_000 + secrets.randbelow(2_000_000_000) for _ in range(2))
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Release the remembered chunks; a reused Python worker would keep them."""
         self._place: dict[int, int] = {}
         self._ids = np.zeros(1 << 16, dtype=np.int32)
         self._ends = np.zeros(1 << 16, dtype=np.int64)
@@ -77,10 +80,10 @@ class ChunkEncoder:
         starts, rows = chunk_spans(data, offsets)
         if len(starts) < 2:
             return np.zeros(0, np.int32), np.zeros(len(offsets), np.int64)
-        hashes = spans_of_hashes(data, starts[:-1], starts[1:])
+        hashes = spans_of_hashes(data, starts[:-1], starts[1:], bases=self._bases)
         keys, first, which = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self._place) + len(keys) > self._most:
-            self._forget()
+            self.forget()
         names = keys.tolist()
         place = [self._place.get(k, -1) for k in names]
         places = np.array(place, dtype=np.int64)

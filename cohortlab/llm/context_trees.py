@@ -26,7 +26,9 @@ from cohortlab.llm.storage import written
 from cohortlab.llm.words import LOWER, mix, row_slices, spans_of_hashes, text_bytes, word_spans
 
 DEPTH = 5
-BLOCK_TEXT = 24 << 20
+BLOCK_TEXT = 16 << 20
+#: Text that is expanded to byte strings at a time (one row at least).
+SLICE_TEXT = 1 << 20
 #: Ends a text; never part of UTF-8.  Texts are preceded by as many as there are context bytes.
 END = 0xFF
 _U = np.uint64
@@ -294,7 +296,7 @@ def text_scores(docs: DataFrame, trained: Column, id_col: str = "doc_id", text_c
         out = []
         for chunk in left.to_batches():
             row = 0
-            for part in row_slices(chunk.column("text")):
+            for part in row_slices(chunk.column("text"), SLICE_TEXT):
                 own, at, own_words, rows = byte_strings(part)
                 found, place = np.unique(own, return_inverse=True)
                 score = np.add.reduceat(logs[np.searchsorted(strings, found)][place], at[:-1])

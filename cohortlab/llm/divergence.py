@@ -171,10 +171,11 @@ def source_divergence(docs: DataFrame, lang_col: str = "lang", source_col: str =
     clean = docs.select(*[F.coalesce(F.col(c), F.lit("")).alias(name) for c, name in
                           ((lang_col, "lang"), (source_col, "source"), (text_col, "text"))])
     counts = written(term_counts(clean), "term-counts")
-    by_term = counts.where("term != ''").groupBy("lang", "term").agg(
-        F.sum("count").alias("lang_count"), F.sum("documents").alias("documents"),
-        F.map_from_entries(F.collect_list(F.struct("source", "count"))).alias("counts"))
-    kept = written(by_term.where(F.col("documents") >= least_documents), "kept-terms")
+    frequent = (counts.where("term != ''").groupBy("lang", "term")
+                .agg(F.sum("count").alias("lang_count"), F.sum("documents").alias("documents"))
+                .where(F.col("documents") >= least_documents))
+    kept = written(counts.join(frequent.drop("documents"), ["lang", "term"]).groupBy("lang", "term", "lang_count")
+                   .agg(F.map_from_entries(F.collect_list(F.struct("source", "count"))).alias("counts")), "kept-terms")
     languages = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_count").alias("lang_total"))
     in_source = kept.select("lang", "term", "lang_count", F.explode("counts").alias("source", "count"))
     totals = in_source.groupBy("lang", "source").agg(F.sum("count").alias("total"))

@@ -95,12 +95,12 @@ def _signatures(docs: DataFrame, frequent: np.ndarray, percent: int, shingle_wor
                     kept = np.concatenate((s[~hot][:enough] >> _TWO, (s[hot] >> _TWO) | _LAST))
                     index.append(kept[:enough] if n else s)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(row, len(part)), pa.array(sizes, pa.int64()),
+                    [*(batch.column(i).slice(row, len(part)) for i in (0, 2)), pa.array(sizes, pa.int64()),
                      pa.array(digests, pa.binary()), _lists(index)],
-                    ["id", "n", "digest", "index"])
+                    ["id", "row", "n", "digest", "index"])
                 row += len(part)
 
-    return docs.select("id", "text").mapInArrow(sign, "id long, n long, digest binary, index array<long>")
+    return docs.select("id", "text", "row").mapInArrow(sign, "id long, row long, n long, digest binary, index array<long>")
 
 
 def most_shared(a: np.ndarray, b: np.ndarray, n_a: int, n_b: int) -> int:
@@ -142,23 +142,23 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int
     near = written(_possible(near, percent), "near-pairs")
 
     wanted = near.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = written(nodes.select("node", "id", "digest").join(wanted, "node"), "near-nodes")
+    wanted = written(nodes.select("node", "row", "digest").join(wanted, "node"), "near-nodes")
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row = 0
             for part in row_slices(batch.column(2)):
                 sets = list(shingle_sets(part, shingle_words))
-                # Rows that share the id of a wanted text but are another text are left out.
+                # Another text whose row has the same hash is left out.
                 same = pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() == d for s, d in zip(
                     sets, batch.column(1).slice(row, len(part)).to_pylist(), strict=True)], pa.bool_())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(row, len(part)), _lists(sets)], ["node", "values"]).filter(same)
                 row += len(part)
 
-    texts = docs.select("id", "text").join(hinted(wanted), docs["id"].eqNullSafe(wanted["id"]))
-    sets = written(texts.select("node", "digest", "text").mapInArrow(full_sets, "node long, values array<long>"),
-                   "near-sets")
+    texts = docs.select("row", "text").join(hinted(wanted), "row")
+    sets = texts.select("node", "digest", "text").mapInArrow(full_sets, "node long, values array<long>")
+    sets = written(sets.dropDuplicates(["node"]), "near-sets")  # a repeated row is found once per copy
     for side in ("a", "b"):
         near = near.join(sets.toDF(side, f"values_{side}"), side)
     both = F.size(F.array_intersect("values_a", "values_b"))
@@ -194,12 +194,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     null ``kept`` flag only if its whole group has none.  No rows: no rows.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    docs = docs.withColumn("row", F.xxhash64("id", "text"))
     frequent = frequent_shingles(docs, shingle_words)
     signed = written(_signatures(docs, frequent, percent, shingle_words), "signatures")
 
     nodes = (signed.where("n > 0").groupBy("digest")
-             .agg(F.min_by(F.struct("n", "index"), "id").alias("one"), F.min("id").alias("id"),
-                  F.any_value(F.struct("n", "index")).alias("any")))
+             .agg(F.min_by(F.struct("n", "index", "row"), "id").alias("one"), F.min("id").alias("id"),
+                  F.any_value(F.struct("n", "index", "row")).alias("any")))
     nodes = written(nodes.select(F.monotonically_increasing_id().alias("node"), "id", "digest",
                                  F.coalesce("one", "any").alias("one")).select("node", "id", "digest", "one.*"),
                     "distinct-sets")

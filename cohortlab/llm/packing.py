@@ -143,6 +143,7 @@ def packed_documents(docs: DataFrame, rank_file: str | os.PathLike, end_id: int
                     ["id", "start", "length", "ids", "doc_tokens", "sequence_id", "likeness", "full"])
                 sequence += len(owner)
                 row += len(part)
+        encoder.forget()
 
     windows = written(docs.select(id_col, text_col).mapInArrow(
         cut, f"id {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, "

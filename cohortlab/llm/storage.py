@@ -24,3 +24,11 @@ def written(df: DataFrame, name: str) -> DataFrame:
 def hinted(keys: DataFrame, most_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Narrow key rows with a broadcast hint if they are few; else a shuffled join is left to Spark."""
     return F.broadcast(keys) if keys.limit(most_rows + 1).count() <= most_rows else keys
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``df`` has such a column; Spark compares names without case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

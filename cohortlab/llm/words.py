@@ -1,8 +1,9 @@
 """Words and word shingles of whole Arrow string arrays, hashed without Python loops.
 
 A word is a run of bytes other than space and \\t \\n \\v \\f \\r; A-Z count as
-a-z.  A word's hash is a polynomial in its bytes modulo 2**64, read off prefix
-sums, so the cost is a few vector operations per byte.
+a-z.  A word's hash is a polynomial in its bytes modulo two primes, read off
+prefix sums, so the cost is a few vector operations per byte.  (Modulo a power
+of two, repetitive texts that clash are easy to build, whatever the base.)
 """
 
 from __future__ import annotations
@@ -17,6 +18,9 @@ SHINGLE_WORDS = 5
 BLOCK_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15 | 1
+#: The two largest primes below 2**31, so that sums over a block of bytes stay below 2**64.
+_PRIMES = (2_147_483_647, 2_147_483_629)
+_BASES = (1_640_531_527, 1_013_904_223)
 _U = np.uint64
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -24,15 +28,14 @@ _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 #: Bytes that are no part of a word of letters and digits, such as punctuation.
 SYMBOLS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
-_powers: dict[int, np.ndarray] = {}
+_powers: dict[tuple[int, int], np.ndarray] = {}
 
 
-def _power_table(base: int, size: int) -> np.ndarray:
-    table = _powers.get(base)
-    if table is None or len(table) < size:
-        table = np.full(max(size, BLOCK_BYTES + 4096), base, dtype=_U)
-        table[0] = 1
-        table = _powers[base] = np.multiply.accumulate(table)
+def _power_table(base: int, prime: int, size: int) -> np.ndarray:
+    table = _powers.get((base, prime), np.ones(1, dtype=_U))
+    while len(table) < size:
+        table = np.concatenate((table, table * _U(pow(base, len(table), prime)) % _U(prime)))
+        _powers[base, prime] = table
     return table
 
 
@@ -57,11 +60,10 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets.astype(np.int64) - int(offsets[0])
 
 
-def spans_of_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
-                    table: np.ndarray | None = None) -> np.ndarray:
+def spans_of_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, table: np.ndarray | None = None,
+                    bases: tuple[int, int] = _BASES) -> np.ndarray:
     """Hash of each byte span; spans are ordered and do not overlap.  ``table`` maps bytes first."""
     out = np.empty(len(starts), dtype=_U)
-    inverse = pow(_BASE, -1, 1 << 64)
     first = 0
     while first < len(starts):
         origin = int(starts[first])
@@ -69,10 +71,15 @@ def spans_of_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
         block = data[origin:int(ends[last - 1])]
         if table is not None:
             block = table[block]
-        sums = np.zeros(len(block) + 1, dtype=_U)
-        np.cumsum((block.astype(_U) + _U(1)) * _power_table(_BASE, len(block))[:len(block)], out=sums[1:])
+        block = block.astype(_U) + _U(1)
         a, b = starts[first:last] - origin, ends[first:last] - origin
-        out[first:last] = (sums[b] - sums[a]) * _power_table(inverse, len(block) + 1)[a]
+        found = np.zeros(last - first, dtype=_U)
+        for base, prime in zip(bases, _PRIMES, strict=True):
+            sums = np.zeros(len(block) + 1, dtype=_U)
+            np.cumsum(block * _power_table(base, prime, len(block))[:len(block)], out=sums[1:])
+            back = _power_table(pow(base, -1, prime), prime, len(block) + 1)
+            found = found << _U(31) | (sums[b] - sums[a]) % _U(prime) * back[a] % _U(prime)
+        out[first:last] = found
         first = last
     return mix(out)
 

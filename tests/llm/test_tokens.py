@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -70,3 +71,19 @@ def test_packing_holds_each_token_once(spark, rank_file, expected):
         total = int(lengths.sum())
         assert total == 64 or total & (total - 1) == 0
     assert packed_documents(docs.limit(0), rank_file).count() == 0
+
+
+def test_ids_of_texts_built_to_clash(ranks, expected):
+    """Made-up texts that any polynomial hash modulo a power of two takes for equal."""
+    encoder = ChunkEncoder(BytePairEncoder(ranks).encode_chunks)
+    for letters in ("ab", "ba"):
+        text = "".join(letters[i.bit_count() % 2] for i in range(4096))
+        assert encoder(pa.array([text]))[0].tolist() == expected(text)
+
+
+def test_long_unbroken_text_takes_linear_time(ranks, expected):
+    encoder, text = BytePairEncoder(ranks), "".join(random.Random(8).choices("abcdefgh", k=400_000))
+    started = time.monotonic()
+    encoder.encode_piece(text.encode())
+    assert time.monotonic() - started < 15
+    assert encoder.encode_piece(text[:20_000].encode()) == expected(text[:20_000])
