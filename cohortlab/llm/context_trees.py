@@ -28,7 +28,7 @@ from cohortlab.llm.words import LOWER, mix, row_slices, spans_of_hashes, text_by
 DEPTH = 5
 BLOCK_TEXT = 16 << 20
 #: Text that is expanded to byte strings at a time (one row at least).
-SLICE_TEXT = 1 << 20
+SLICE_TEXT = 2 << 20
 #: Ends a text; never part of UTF-8.  Texts are preceded by as many as there are context bytes.
 END = 0xFF
 _U = np.uint64

@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 
 SHINGLE_WORDS = 5
 BLOCK_BYTES = 1 << 20
+#: Bytes that are hashed at a time (one span at least); the tables of powers are as long.
+HASHED_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 #: The two largest primes below 2**31, so that sums over a block of bytes stay below 2**64.
@@ -35,7 +37,8 @@ def _power_table(base: int, prime: int, size: int) -> np.ndarray:
     table = _powers.get((base, prime), np.ones(1, dtype=_U))
     while len(table) < size:
         table = np.concatenate((table, table * _U(pow(base, len(table), prime)) % _U(prime)))
-        _powers[base, prime] = table
+        if len(table) <= 2 * HASHED_BYTES:
+            _powers[base, prime] = table
     return table
 
 
@@ -67,7 +70,7 @@ def spans_of_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, tabl
     first = 0
     while first < len(starts):
         origin = int(starts[first])
-        last = max(first + 1, int(np.searchsorted(ends, origin + BLOCK_BYTES, side="right")))
+        last = max(first + 1, int(np.searchsorted(ends, origin + HASHED_BYTES, side="right")))
         block = data[origin:int(ends[last - 1])]
         if table is not None:
             block = table[block]
