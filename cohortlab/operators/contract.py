@@ -17,13 +17,15 @@ class ContractError(ValueError):
 class FeatureContract:
     """Ordered feature columns, which are categorical, defaults for missing ones, and
     what to do with extra columns ('drop' or 'reject').  Metadata and target
-    columns are always removed before the check."""
+    columns are always removed before the check.  ``encoded`` names the categorical
+    columns that the model's pipeline turns into mean labels, as learnt in training."""
 
     columns: list[str]
     categorical: list[str] = field(default_factory=list)
     defaults: dict = field(default_factory=dict)
     extra: str = "drop"
     exclude: list[str] = field(default_factory=list)
+    encoded: list[str] = field(default_factory=list)
 
     def apply(self, df: DataFrame, keep=()) -> DataFrame:
         """Conform ``df``: contract columns in order, after the passed-through ``keep`` columns."""

@@ -7,47 +7,88 @@ import math
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import (OneHotEncoder, SQLTransformer, StandardScaler, StringIndexer, TargetEncoder,
+                                VectorAssembler)
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, GeneralizedLinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 MISSING = -999.0
 
-CLASSIFIER_DEFAULTS = {"maxIter": 20, "maxDepth": 4, "stepSize": 0.1, "subsamplingRate": 1.0,
+#: Text columns with more values than this are encoded by the mean label of each value.
+MOST_LEVELS = 32
+#: Rows at the overall mean that are added to each value's own when it is encoded.
+ENCODING_PRIOR = 20.0
+
+CLASSIFIER_DEFAULTS = {"maxIter": 40, "maxDepth": 3, "stepSize": 0.1, "subsamplingRate": 1.0,
                        "maxBins": 64, "seed": 42}
-REGRESSOR_DEFAULTS = {"maxIter": 20, "maxDepth": 3, "stepSize": 0.1, "subsamplingRate": 1.0,
+REGRESSOR_DEFAULTS = {"maxIter": 40, "maxDepth": 3, "stepSize": 0.1, "subsamplingRate": 1.0,
                       "maxBins": 64, "seed": 42}
 
 
-def model_frame(df: DataFrame, numeric: list[str], categorical: list[str], keep=()) -> DataFrame:
+def model_frame(df: DataFrame, numeric: list[str], categorical: list[str], keep=(),
+                missing: float = MISSING) -> DataFrame:
     """Model-ready columns: numerics as double with nulls set to a sentinel the trees can
     split off, categoricals as strings with nulls as their own level."""
     return df.select(*keep,
-                     *[F.coalesce(F.col(c).cast("double"), F.lit(MISSING)).alias(c) for c in numeric],
+                     *[F.coalesce(F.col(c).cast("double"), F.lit(missing)).alias(c) for c in numeric],
                      *[F.coalesce(F.col(c).cast("string"), F.lit("__null__")).alias(c)
                        for c in categorical])
 
 
-def _stages(numeric, categorical):
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}__idx", handleInvalid="keep",
-                              stringOrderType="alphabetAsc") for c in categorical]
+def wide_columns(df: DataFrame, categorical: list[str], most: int = MOST_LEVELS) -> list[str]:
+    """The text columns with more than ``most`` values, which trees can't split by value."""
+    if not categorical:
+        return []
+    levels = df.agg(*[F.count_distinct(c).alias(c) for c in categorical]).first()
+    return [c for c in categorical if levels[c] > most]
+
+
+def _stages(numeric, categorical, encoded=(), label="label", target_type="continuous"):
+    """Text columns as level numbers, or for the ``encoded`` ones as each level's smoothed mean label.
+
+    Levels that weren't there when the pipeline was fitted count as one further
+    level, or as the overall mean.
+    """
+    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}__level" if c in encoded else f"{c}__idx",
+                              handleInvalid="keep", stringOrderType="alphabetAsc") for c in categorical]
+    if encoded:
+        indexers.append(TargetEncoder(inputCols=[f"{c}__level" for c in encoded], outputCols=[f"{c}__mean" for c in encoded],
+                                      labelCol=label, targetType=target_type, smoothing=ENCODING_PRIOR,
+                                      handleInvalid="keep"))
+        # The encoder marks its means as category numbers; a computed column carries no such mark.
+        means = ", ".join(f"`{c}__mean` + 0.0D AS `{c}__idx`" for c in encoded)
+        indexers.append(SQLTransformer(statement=f"SELECT *, {means} FROM __THIS__"))
     assembler = VectorAssembler(inputCols=numeric + [f"{c}__idx" for c in categorical],
                                 outputCol="features")
     return indexers + [assembler]
 
 
-def classifier_pipeline(numeric, categorical, label="label", weight="__class_weight", params=None):
+def classifier_pipeline(numeric, categorical, label="label", weight="__class_weight", params=None, encoded=()):
     p = dict(CLASSIFIER_DEFAULTS, **(params or {}))
     gbt = GBTClassifier(featuresCol="features", labelCol=label, weightCol=weight, **p)
-    return Pipeline(stages=_stages(numeric, categorical) + [gbt])
+    return Pipeline(stages=_stages(numeric, categorical, encoded, label, "binary") + [gbt])
 
 
-def regressor_pipeline(numeric, categorical, label="label", params=None):
+def regressor_pipeline(numeric, categorical, label="label", params=None, encoded=()):
     p = dict(REGRESSOR_DEFAULTS, **(params or {}))
     gbt = GBTRegressor(featuresCol="features", labelCol=label, lossType="squared", **p)
-    return Pipeline(stages=_stages(numeric, categorical) + [gbt])
+    return Pipeline(stages=_stages(numeric, categorical, encoded, label) + [gbt])
+
+
+def linear_pipeline(numeric, categorical, label="label", params=None, encoded=(), variance_power=1.5):
+    """A generalised linear model with log link and L2 penalty on standardised inputs."""
+    levels = [c for c in categorical if c not in encoded]
+    *indexers, _ = _stages(numeric, categorical, encoded, label)
+    dummies = OneHotEncoder(inputCols=[f"{c}__idx" for c in levels], outputCols=[f"{c}__dummy" for c in levels],
+                            handleInvalid="keep")
+    inputs = numeric + [f"{c}__idx" for c in encoded] + [f"{c}__dummy" for c in levels]
+    glm = GeneralizedLinearRegression(family="tweedie", variancePower=variance_power, linkPower=0.0, labelCol=label,
+                                      **dict({"regParam": 0.01, "maxIter": 50}, **(params or {})))
+    return Pipeline(stages=[*indexers, *([dummies] if levels else []),
+                            VectorAssembler(inputCols=inputs, outputCol="__raw_features"),
+                            StandardScaler(inputCol="__raw_features", outputCol="features", withMean=True), glm])
 
 
 def positive_probability(df: DataFrame, out: str = "prob") -> DataFrame:

@@ -21,7 +21,7 @@ from cohortlab.operators.features import cohort_features
 from cohortlab.plans.features import clean_scouting
 from cohortlab.plans.finance import PAY_COLUMNS
 from cohortlab.session import storage_root
-from cohortlab.sources.tables import load
+from cohortlab.sources.tables import gathered, load
 from cohortlab.streaming.versioned import read_pointer, write_pointer
 
 TARGET_COLUMNS = ["peak_overall", "career_games_played", "surplus", "composite_value",
@@ -136,7 +136,7 @@ def feature_store(spark: SparkSession, base_dir: str, store_root: str | None = N
     build = None if rebuild else read_pointer(spark, path)
     if build is None:
         build = {"path": f"{path}/build-{uuid.uuid4().hex}"}
-        feature_table(spark, base_dir, threshold).write.partitionBy("year").parquet(build["path"])
+        gathered(feature_table(spark, base_dir, threshold), "year").write.partitionBy("year").parquet(build["path"])
         write_pointer(spark, path, build)
     return spark.read.parquet(build["path"])
 

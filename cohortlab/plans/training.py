@@ -10,8 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import json
-import math
-import random
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
@@ -24,7 +23,7 @@ from cohortlab import presets
 from cohortlab.functions.ordering import null_safe_join, rank_within
 from cohortlab.operators import calibration as cal
 from cohortlab.operators import features as feat
-from cohortlab.operators import metrics, models
+from cohortlab.operators import finance, learners, metrics, models
 from cohortlab.operators.contract import FeatureContract
 from cohortlab.operators.folds import assign_folds
 from cohortlab.plans import datasets
@@ -68,7 +67,8 @@ def split_store(spark: SparkSession, base_dir: str, buffer: int, test_share: flo
     return assign_split(masked, bounds)
 
 
-def _key(spark, base_dir, settings):
+def model_key(spark: SparkSession, base_dir: str, settings: dict) -> str:
+    """Names a model or search by its input files and settings."""
     payload = {"inputs": datasets.data_identity(spark, base_dir), "settings": settings}
     return hashlib.sha256(json.dumps(payload, sort_keys=True, default=str).encode()).hexdigest()[:20]
 
@@ -97,44 +97,10 @@ class ModelRun:
         return self.spark.read.parquet(f"{self.path}/fold_metrics")
 
 
-def _contract(numeric, categorical):
+def _contract(numeric, categorical, encoded):
     return FeatureContract(columns=numeric + categorical, categorical=categorical, defaults={},
                            extra="drop", exclude=datasets.META_COLUMNS + datasets.TARGET_COLUMNS
-                           + ["split"])
-
-
-def fit_folds_and_final(pipeline: Pipeline, frame: DataFrame, k: int) -> list[PipelineModel]:
-    """One model per fold (fitted without that fold) and a final model on all rows.
-
-    A fold's boosting stops when the fold's own loss no longer falls.  The final
-    model has the mean number of rounds of the folds.  The fold fits are
-    independent and seeded, so they run as concurrent Spark jobs.
-    """
-    *stages, booster = pipeline.getStages()
-    watched = Pipeline(stages=[*stages, booster.copy({booster.validationIndicatorCol: "held_out"})])
-    folds = run_concurrently(frame.sparkSession, [
-        lambda f=fold: watched.fit(frame.withColumn("held_out", F.col("fold") == f)) for fold in range(k)])
-    rounds = max(1, round(sum(m.stages[-1].getNumTrees for m in folds) / k))
-    return [*folds, Pipeline(stages=[*stages, booster.copy({booster.maxIter: rounds})]).fit(frame)]
-
-
-def boost_folds_and_final(pipeline: Pipeline, frame: DataFrame, k: int, loss: str) -> list[PipelineModel]:
-    """The same for a Newton-boosted ``loss``: each fold keeps the rounds up to its lowest held-out deviance."""
-    *stages, booster = pipeline.getStages()
-    prep = Pipeline(stages=stages).fit(frame)
-    ready = prep.transform(frame)
-    depth, rate = booster.getMaxDepth(), booster.getStepSize()
-
-    def boosted(train: DataFrame, valid: DataFrame | None, rounds: int) -> tuple[int, PipelineModel]:
-        trees, base, curve = models.newton_boost(train, valid, loss, rounds, depth, rate)
-        best = rounds if valid is None else min(curve, key=lambda row: row[2])[0]
-        return best, models.boosted_pipeline(prep, trees[:best], base, rate, loss)
-
-    folds = run_concurrently(frame.sparkSession, [
-        lambda f=fold: boosted(ready.where(F.col("fold") != f), ready.where(F.col("fold") == f), booster.getMaxIter())
-        for fold in range(k)])
-    rounds = max(1, round(sum(best for best, _ in folds) / k))
-    return [*[model for _, model in folds], boosted(ready, None, rounds)[1]]
+                           + ["split"], encoded=encoded)
 
 
 def with_mean_row(per_fold: DataFrame) -> DataFrame:
@@ -144,16 +110,25 @@ def with_mean_row(per_fold: DataFrame) -> DataFrame:
         *[F.avg(c).alias(c) for c in per_fold.columns if c not in ("fold", "rows")]))
 
 
+def _best_rounds(per_fold: DataFrame, best: list) -> DataFrame:
+    """Add each fold's best number of rounds."""
+    rows = per_fold.sparkSession.createDataFrame(list(enumerate(best)), "fold int, best_iteration double")
+    return per_fold.join(F.broadcast(rows), "fold")  # one row per fold
+
+
 def train_classifier(spark: SparkSession, base_dir: str, root: str | None = None,
                      params: dict | None = None, k: int = 5, seed: int = presets.DEFAULT_SEED,
                      floor: float = presets.DEFAULT_RECALL_FLOOR, exclude=None) -> ModelRun:
     """Out-of-fold success probabilities, beta calibration, threshold and a refit on all
-    training rows; saved and reused by key."""
+    training rows; saved and reused by key.
+
+    Each fold keeps the rounds that serve its held-out rows best, and the refit has their mean.
+    """
     exclude = tuple(presets.DEFAULT_ABLATION_EXCLUDE if exclude is None else exclude)
-    settings = {"role": "classifier", "params": params or {}, "k": k, "seed": seed,
-                "floor": floor, "exclude": list(exclude), "split": MODEL_SPLIT, "rounds": "stopped early"}
+    settings = {"role": "classifier", "params": dict(models.CLASSIFIER_DEFAULTS, **(params or {})), "k": k,
+                "seed": seed, "floor": floor, "exclude": list(exclude), "split": MODEL_SPLIT, "rounds": "best of all"}
     root = (root or storage_root(spark) + "/models").rstrip("/")
-    run = ModelRun(spark, f"{root}/classifier-{_key(spark, base_dir, settings)}")
+    run = ModelRun(spark, f"{root}/classifier-{model_key(spark, base_dir, settings)}")
     if run.exists:
         return run
     ensure_checkpoint_dir(spark)
@@ -162,18 +137,11 @@ def train_classifier(spark: SparkSession, base_dir: str, root: str | None = None
     frame = models.model_frame(rows.withColumn("label", F.col("cleared_sieve").cast("double")),
                                numeric, categorical, keep=KEYS + ["label"])
     frame = assign_folds(models.balanced_weights(frame), k, seed, "label").checkpoint()
-    pipeline = models.classifier_pipeline(numeric, categorical, params=params)
-    *fold_models, final = fit_folds_and_final(pipeline, frame, k)
-    parts = []
-    for fold, fitted in enumerate(fold_models):
-        scored = models.positive_probability(fitted.transform(frame.where(F.col("fold") == fold)),
-                                             "oof_prob_raw")
-        parts.append(scored.select(*KEYS, "fold", F.col("label").cast("int").alias("y_true"),
-                                   "oof_prob_raw"))
-    oof = parts[0]
-    for part in parts[1:]:
-        oof = oof.unionByName(part)
-    oof.write.mode("overwrite").parquet(f"{run.path}/oof_raw")
+    encoded = models.wide_columns(frame, categorical)
+    learner = learners.BoostedTrees(models.classifier_pipeline(numeric, categorical, params=params, encoded=encoded))
+    scored, best = learners.cross_validate(learner, frame, k)
+    scored.select(*KEYS, "fold", F.col("label").cast("int").alias("y_true"), F.col("prediction").alias("oof_prob_raw")) \
+        .write.mode("overwrite").parquet(f"{run.path}/oof_raw")
     oof = spark.read.parquet(f"{run.path}/oof_raw")
     beta = cal.fit_beta(oof, "y_true", "oof_prob_raw")
     calibrated = cal.apply_beta(oof, beta, "oof_prob_raw", "oof_prob")
@@ -182,67 +150,104 @@ def train_classifier(spark: SparkSession, base_dir: str, root: str | None = None
         .write.mode("overwrite").parquet(f"{run.path}/oof")
     per_fold = calibrated.groupBy("fold").agg(
         F.count(F.lit(1)).alias("rows"), F.avg((F.col("oof_prob") - F.col("y_true")) ** 2).alias("brier"))
-    aucs = [metrics.curve_areas(calibrated.where(F.col("fold") == f), "y_true", "oof_prob")
-            .withColumn("fold", F.lit(f)) for f in range(k)]
-    auc = aucs[0]
-    for a in aucs[1:]:
-        auc = auc.unionByName(a)
-    with_mean_row(per_fold.join(auc, "fold")).write.mode("overwrite").parquet(f"{run.path}/fold_metrics")
-    final.write().overwrite().save(f"{run.path}/model")
+    auc = reduce(DataFrame.unionByName, [
+        metrics.curve_areas(calibrated.where(F.col("fold") == f), "y_true", "oof_prob").withColumn("fold", F.lit(f))
+        for f in range(k)])
+    with_mean_row(_best_rounds(per_fold.join(auc, "fold"), [float(b) for b in best])) \
+        .write.mode("overwrite").parquet(f"{run.path}/fold_metrics")
+    rounds = learners.mean_rounds(best)
+    learner.refit(frame, rounds).write().overwrite().save(f"{run.path}/model")
     write_json(spark, f"{run.path}/metadata", {
-        "contract": _contract(numeric, categorical).to_json(), "beta": beta,
-        "threshold": float(choice["threshold"]), "feasible": bool(choice["feasible"]),
-        "numeric": numeric, "categorical": categorical, "settings": settings})
+        "contract": _contract(numeric, categorical, encoded).to_json(), "beta": beta,
+        "threshold": float(choice["threshold"]), "feasible": bool(choice["feasible"]), "best_iterations": best,
+        "rounds": rounds, "numeric": numeric, "categorical": categorical, "settings": settings})
     return ModelRun(spark, run.path)
 
 
+def with_value_target(spark: SparkSession, base_dir: str, rows: DataFrame, target: str) -> DataFrame:
+    """Add ``value``: an outcome column of the store, or one of two further measures of a career.
+
+    ``positive_surplus`` is the surplus where there is one.  ``post_entry_share`` is
+    the cap share earned in seasons after the entry contract.
+    """
+    if target == "positive_surplus":
+        return rows.withColumn("value", F.greatest("surplus", F.lit(0.0)))
+    if target != "post_entry_share":
+        return rows.withColumn("value", F.col(target).cast("double"))
+    records = load(spark, base_dir, "player_record", ["experience", "contract_length", "salary_year_1", "bonus_year_1"])
+    shares = finance.indexed_share(records, finance.cap_index(load(spark, base_dir, "universe_info")))
+    entry = records.where("experience = 1").groupBy("player_id").agg(F.max("contract_length").alias("entry_length"))
+    later = (shares.join(entry, "player_id", "left")
+             .where(F.col("experience") > F.coalesce("entry_length", F.lit(0)))
+             .groupBy("player_id").agg(F.sum("share").alias("value")))
+    return rows.join(later, "player_id", "left").fillna(0.0, ["value"])
+
+
+#: Loss of each kind of regressor on the raw value, except that ``squared`` is fitted on log1p of it.
+BOOSTED_LOSSES, LINEAR_POWERS = ("squared", "tweedie", "poisson"), {"tweedie": 1.5, "gamma": 2.0}
+
+
+def value_learner(loss: str, linear: bool, numeric: list[str], categorical: list[str], params: dict | None,
+                  encoded: list[str]):
+    """The learner of one kind of value regressor."""
+    if linear:
+        pipeline = models.linear_pipeline(numeric, categorical, params=params, encoded=encoded,
+                                          variance_power=LINEAR_POWERS[loss])
+        return learners.LinearModel(pipeline, F.col("label") > 0 if loss == "gamma" else None)
+    if loss not in BOOSTED_LOSSES:
+        raise ValueError(f"unknown loss {loss!r}; use one of {BOOSTED_LOSSES}")
+    pipeline = models.regressor_pipeline(numeric, categorical, params=params, encoded=encoded)
+    return learners.BoostedTrees(pipeline) if loss == "squared" else learners.NewtonTrees(pipeline, loss)
+
+
 def train_regressor(spark: SparkSession, base_dir: str, root: str | None = None,
                     params: dict | None = None, k: int = 5, seed: int = presets.DEFAULT_SEED,
-                    exclude=None, loss: str = "squared") -> ModelRun:
+                    exclude=None, loss: str = "squared", linear: bool = False,
+                    outcome: str = "composite_value") -> ModelRun:
     """Out-of-fold value predictions for training successes and a refit.
 
     The ``squared`` loss is fitted on log1p of the value; ``tweedie`` and
-    ``poisson`` are fitted on the value itself.
+    ``poisson`` are fitted on the value itself.  With ``linear``, the model is a
+    generalised linear one of the ``tweedie`` or ``gamma`` family; gamma learns
+    from positive values only.  ``outcome`` is what to predict (see
+    ``with_value_target``); features never include any outcome.
     """
     exclude = tuple(presets.DEFAULT_ABLATION_EXCLUDE if exclude is None else exclude)
-    target = "log1p" if loss == "squared" else "value"
-    settings = {"role": "regressor", "params": params or {}, "k": k, "seed": seed, "loss": loss,
-                "exclude": list(exclude), "split": MODEL_SPLIT, "target": target, "rounds": "stopped early"}
+    target = "value" if linear or loss != "squared" else "log1p"
+    missing = 0.0 if linear else models.MISSING
+    settings = {"role": "regressor", "params": params or {} if linear else dict(models.REGRESSOR_DEFAULTS, **(params or {})),
+                "k": k, "seed": seed, "loss": loss, "linear": linear, "outcome": outcome, "exclude": list(exclude),
+                "split": MODEL_SPLIT, "target": target, "rounds": "best of all"}
     root = (root or storage_root(spark) + "/models").rstrip("/")
-    run = ModelRun(spark, f"{root}/regressor-{_key(spark, base_dir, settings)}")
+    run = ModelRun(spark, f"{root}/regressor-{model_key(spark, base_dir, settings)}")
     if run.exists:
         return run
     ensure_checkpoint_dir(spark)
     rows = split_store(spark, base_dir, **MODEL_SPLIT) \
         .where((F.col("split") == "train") & (F.col("cleared_sieve") == 1))
     numeric, categorical = feature_roles(rows, exclude)
-    label = F.log1p("composite_value") if target == "log1p" else F.greatest("composite_value", F.lit(0.0))
+    label = F.log1p(F.greatest("value", F.lit(0.0))) if target == "log1p" else F.greatest("value", F.lit(0.0))
     frame = models.model_frame(
-        rows.withColumns({"label": label, "y_true": F.col("composite_value")}),
-        numeric, categorical, keep=KEYS + ["label", "y_true"])
+        with_value_target(spark, base_dir, rows, outcome).withColumns({"label": label, "y_true": F.col("value")}),
+        numeric, categorical, keep=KEYS + ["label", "y_true"], missing=missing)
     frame = assign_folds(frame, k, seed).checkpoint()
-    pipeline = models.regressor_pipeline(numeric, categorical, params=params)
-    *fold_models, final = fit_folds_and_final(pipeline, frame, k) if loss == "squared" else \
-        boost_folds_and_final(pipeline, frame, k, loss)
-    parts = []
-    for fold, fitted in enumerate(fold_models):
-        scored = fitted.transform(frame.where(F.col("fold") == fold))
-        parts.append(scored.select(*KEYS, "fold", "y_true",
-                                   F.greatest(predicted_value(target), F.lit(0.0)).alias("oof_pred")))
-    oof = parts[0]
-    for part in parts[1:]:
-        oof = oof.unionByName(part)
-    oof.write.mode("overwrite").parquet(f"{run.path}/oof")
+    encoded = models.wide_columns(frame, categorical)
+    learner = value_learner(loss, linear, numeric, categorical, params, encoded)
+    scored, best = learners.cross_validate(learner, frame, k)
+    scored.select(*KEYS, "fold", "y_true", F.greatest(predicted_value(target), F.lit(0.0)).alias("oof_pred")) \
+        .write.mode("overwrite").parquet(f"{run.path}/oof")
     oof = spark.read.parquet(f"{run.path}/oof")
     err = F.col("oof_pred") - F.col("y_true")
     per_fold = oof.groupBy("fold").agg(F.count(F.lit(1)).alias("rows"),
                                        F.sqrt(F.avg(err * err)).alias("rmse"),
                                        F.avg(F.abs(err)).alias("mae"))
-    with_mean_row(per_fold).write.mode("overwrite").parquet(f"{run.path}/fold_metrics")
-    final.write().overwrite().save(f"{run.path}/model")
+    with_mean_row(_best_rounds(per_fold, [None if b is None else float(b) for b in best])) \
+        .write.mode("overwrite").parquet(f"{run.path}/fold_metrics")
+    rounds = learners.mean_rounds(best)
+    learner.refit(frame, rounds).write().overwrite().save(f"{run.path}/model")
     write_json(spark, f"{run.path}/metadata", {
-        "contract": _contract(numeric, categorical).to_json(), "target": target,
-        "numeric": numeric, "categorical": categorical, "settings": settings})
+        "contract": _contract(numeric, categorical, encoded).to_json(), "target": target, "missing": missing,
+        "best_iterations": best, "rounds": rounds, "numeric": numeric, "categorical": categorical, "settings": settings})
     return ModelRun(spark, run.path)
 
 
@@ -280,7 +285,8 @@ def score(run: ModelRun, features: DataFrame, keep=KEYS) -> DataFrame:
     contract = run.contract()
     masked = feat.group_feature_mask(features)
     conformed = contract.apply(masked, keep=keep)
-    frame = models.model_frame(conformed, run.meta["numeric"], run.meta["categorical"], keep=keep)
+    frame = models.model_frame(conformed, run.meta["numeric"], run.meta["categorical"], keep=keep,
+                               missing=run.meta.get("missing", models.MISSING))
     return run.model().transform(frame)
 
 
@@ -362,6 +368,16 @@ def test_split_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return cls_long.unionByName(reg_long).select("model", "metric", "value", "rows")
 
 
+def attribution_baselines(rows: DataFrame, frame: DataFrame, numeric: list[str], categorical: list[str]) -> dict:
+    """Mean of each numeric column's known values, and each text column's most frequent value.
+
+    ``frame`` is ``rows`` made ready for the model, where a null has a number of its own.
+    """
+    means = rows.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in numeric]).first().asDict()
+    modes = {c: frame.groupBy(c).count().orderBy(F.desc("count"), c).first()[0] for c in categorical}
+    return {**{c: models.MISSING if m is None else m for c, m in means.items()}, **modes}
+
+
 def group_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean change in success probability when one feature is set to its baseline."""
     run = train_classifier(spark, base_dir)
@@ -369,14 +385,7 @@ def group_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = split_store(spark, base_dir, **MODEL_SPLIT).where(F.col("split") == "train")
     conformed = run.contract().apply(rows, keep=KEYS)
     frame = models.model_frame(conformed, numeric, categorical, keep=KEYS)
-    # Means of what is known; the frame marks nulls with a number of their own.
-    means = conformed.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in numeric]).first().asDict()
-    means = {c: models.MISSING if m is None else m for c, m in means.items()}
-    modes = {}
-    for c in categorical:
-        top = frame.groupBy(c).count().orderBy(F.desc("count"), c).first()
-        modes[c] = top[0]
-    baselines = {**means, **modes}
+    baselines = attribution_baselines(conformed, frame, numeric, categorical)
     with_group = frame.withColumn("__group", F.col("position_group")) \
         if "position_group" in frame.columns else frame.withColumn("__group", F.lit(None))
     out = models.attribution(run.model(), with_group, numeric + categorical, baselines,
@@ -457,70 +466,6 @@ def glm_regressor(spark: SparkSession, base_dir: str, reg: float = 1e-4,
                                              "prediction")
 
 
-SEARCH_SPACE = {
-    "maxDepth": ("int", 2, 5),
-    "stepSize": ("log", 0.03, 0.3),
-    "subsamplingRate": ("real", 0.6, 1.0),
-    "drop_scouting_means": ("choice", [False, True]),
-}
-
-
-def sample_settings(space: dict, rng: random.Random) -> dict:
-    out = {}
-    for name, spec in space.items():
-        kind = spec[0]
-        if kind == "int":
-            out[name] = rng.randint(spec[1], spec[2])
-        elif kind == "real":
-            out[name] = rng.uniform(spec[1], spec[2])
-        elif kind == "log":
-            out[name] = math.exp(rng.uniform(math.log(spec[1]), math.log(spec[2])))
-        else:
-            out[name] = rng.choice(spec[1])
-    return out
-
-
-def parameter_search(spark: SparkSession, base_dir: str, trials: int = 3,
-                     seed: int = presets.DEFAULT_SEED, direction: str = "minimize",
-                     space: dict | None = None, model: str = "regressor") -> DataFrame:
-    """Seeded random search over model settings, scored out of fold.
-
-    The regressor's score is its RMSE, the classifier's its Brier score.
-    """
-    train, measure = {"regressor": (train_regressor, "rmse"), "classifier": (train_classifier, "brier")}[model]
-    datasets.feature_store(spark, base_dir)  # built once, before the trials need it together
-    rng = random.Random(seed)
-    space = space or SEARCH_SPACE
-    # Settings are drawn up front in trial order, so the seed fixes every trial.
-    drawn = [sample_settings(space, rng) for _ in range(trials)]
-
-    def run_trial(trial, settings):
-        exclude = list(presets.DEFAULT_ABLATION_EXCLUDE)
-        if settings.get("drop_scouting_means"):
-            exclude.append("mean_*")
-        params = {k: v for k, v in settings.items() if k != "drop_scouting_means"}
-        run = train(spark, base_dir, params=params, exclude=exclude)
-        score_value = run.fold_metrics().where("fold is null").first()[measure]
-        return trial, json.dumps(settings, sort_keys=True), float(score_value), run.path
-
-    # Trials are independent and run as concurrent Spark jobs.
-    records = run_concurrently(spark, [lambda t=t, st=st: run_trial(t, st)
-                                for t, st in enumerate(drawn, start=1)])
-    better = (lambda a, b: a < b) if direction == "minimize" else (lambda a, b: a > b)
-    best, champion, rows = None, None, []
-    for trial, text, value, path in records:
-        if best is None or better(value, best):
-            best, champion = value, trial
-        rows.append((trial, text, value, best))
-    champ_path = dict((t, p) for t, _, _, p in records)[champion]
-    key = _key(spark, base_dir, {"search": model, "seed": seed, "trials": trials, "space": space,
-                                 "direction": direction})
-    write_json(spark, f"{storage_root(spark)}/models/search-champion-{key}",
-               {"trial": champion, "model": champ_path})
-    table = spark.createDataFrame(rows, "trial int, settings string, score double, best_so_far double")
-    return table.withColumn("champion", F.col("trial") == F.lit(champion))
-
-
 def learning_curves(spark: SparkSession, base_dir: str, n_iter: int = 10,
                     losses=("squared", "tweedie", "poisson")) -> DataFrame:
     """Train and held-out deviance per boosting round for each candidate loss."""

@@ -15,6 +15,8 @@ from collections import defaultdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlab.sources.tables import gathered
+
 NULL_TOKENS = ("", "null", "None", "N/A")
 STAT_PREFIXES = ("Season_Statistics_-_", "Playoff_Statistics_-_")
 DROP_PATTERN = "Future_"
@@ -144,7 +146,7 @@ def land_tables(tables: dict[str, DataFrame], store: str, period_cols: dict[str,
     period_cols = period_cols or {}
     for name, df in tables.items():
         period = period_cols.get(name, "year")
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        gathered(df, period).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy(period).parquet(f"{store.rstrip('/')}/{name.lower()}")
 
 

@@ -50,3 +50,14 @@ def load(spark: SparkSession, base_dir: str, name: str, columns: list[str] | Non
         keep = list(dict.fromkeys([*(k for k in ROW_KEYS.get(name, []) if dedupe), *columns]))
         df = df.select(*keep)
     return distinct_rows(df, name) if dedupe and name in ROW_KEYS else df
+
+
+def gathered(df: DataFrame, partition_col: str) -> DataFrame:
+    """Rows of one partition value together, ready for a write partitioned by it.
+
+    Without this, every task would write a small file for each value it holds.
+    Adaptive execution joins small values into one task and splits large ones
+    (``spark.sql.adaptive.advisoryPartitionSizeInBytes``), so the number of
+    files follows the size of the data.
+    """
+    return df.hint("rebalance", partition_col)

@@ -1,9 +1,11 @@
 from collections import Counter
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from cohortlab.operators.outcomes import career_outcomes
 from cohortlab.plans import datasets, io
+from cohortlab.sources import snapshots
 from cohortlab.sources.tables import load
 from cohortlab.streaming import versioned
 
@@ -111,3 +113,18 @@ def test_record_stream_resumes_after_restart(spark, scratch_dir):
     cols = ["player_id", "year", "team", "experience", "loaded_at"]
     assert _bag(got, cols) == _bag(want, cols)
     assert {r.player_id: r.year for r in got.collect()} == {1: 2102, 2: 2102, 3: 2101}
+
+
+def test_number_of_files_follows_the_data(spark, scratch_dir):
+    rows = spark.range(200_000, numPartitions=40).select(
+        "id", F.when(F.col("id") < 150_000, 2101).otherwise(2102 + F.col("id") % 9).alias("year"), F.rand(1).alias("x"))
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "400k")
+    try:
+        snapshots.land_tables({"big": rows}, scratch_dir)
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+    files = Counter(name.parent.name for name in Path(scratch_dir).glob("big/year=*/part-*"))
+    assert files["year=2101"] > 1  # a large period is split
+    assert max(n for year, n in files.items() if year != "year=2101") <= 2
+    assert spark.read.parquet(scratch_dir + "/big").count() == 200_000

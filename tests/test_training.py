@@ -138,7 +138,15 @@ def test_inverted_scouting_reports_stay_out_of_training(spark, sf0001):
     assert rows.where("interviewed is not null or mean_accuracy is not null").count() == 0
 
 
-def test_attribution_baselines_are_means_of_known_values(spark, sf001, classifier):
+def test_attribution_baselines_leave_out_nulls(spark):
+    rows = spark.createDataFrame([("A", 10.0, None), ("A", None, None), (None, 40.0, None)],
+                                 "position_group string, grade double, dash double")
+    frame = models.model_frame(rows, ["grade", "dash"], ["position_group"])
+    assert training.attribution_baselines(rows, frame, ["grade", "dash"], ["position_group"]) == {
+        "grade": 25.0, "dash": models.MISSING, "position_group": "A"}
+
+
+def test_attribution_is_the_mean_change(spark, sf001, classifier):
     class Model:
         """Made up for the test: the probability is grade / 100."""
 
