@@ -16,7 +16,7 @@ import pyarrow as pa
 
 from cohortlab.llm.words import spans_of_hashes, text_bytes
 
-CACHED_CHUNKS = 500_000
+CACHED_CHUNKS = 250_000
 
 _VISIBLE = np.zeros(256, dtype=bool)
 _VISIBLE[0x21:0x7F] = True

@@ -28,7 +28,7 @@ from cohortlab.llm.words import LOWER, mix, row_slices, spans_of_hashes, text_by
 DEPTH = 5
 BLOCK_TEXT = 16 << 20
 #: Text that is expanded to byte strings at a time (one row at least).
-SLICE_TEXT = 2 << 20
+SLICE_TEXT = 4 << 20
 #: Ends a text; never part of UTF-8.  Texts are preceded by as many as there are context bytes.
 END = 0xFF
 _U = np.uint64
@@ -154,7 +154,7 @@ def _questions(texts: pa.ChunkedArray, shards: int, trained: pa.ChunkedArray | N
     keys, counts = ([], []), ([], [])
     row = 0
     for chunk in texts.chunks:
-        for part in row_slices(chunk):
+        for part in row_slices(chunk, SLICE_TEXT):
             strings, ends, words, rows = byte_strings(part)
             learnt = None if trained is None else np.asarray(
                 trained.slice(row, len(part)).cast(pa.int8()).combine_chunks()).astype(bool)

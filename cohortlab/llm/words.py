@@ -134,7 +134,7 @@ def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> Iterator[np.ndar
             yield np.zeros(0, dtype=_U)
 
 
-def row_slices(texts: pa.Array, most_bytes: int = 4 * BLOCK_BYTES) -> Iterator[pa.Array]:
+def row_slices(texts: pa.Array, most_bytes: int = 2 * BLOCK_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of about ``most_bytes`` of text, or as many list elements, each (one row at least)."""
     length = pc.list_value_length if pa.types.is_list(texts.type) else pc.binary_length
     lengths = np.asarray(pc.fill_null(length(texts), 0), dtype=np.int64)
