@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from cohortlab.llm.byte_pairs import SPLIT_PATTERN, read_ranks
 from cohortlab.llm.chunks import ChunkEncoder, is_inner_chunk
 from cohortlab.llm.storage import written
-from cohortlab.llm.words import row_slices
+from cohortlab.llm.words import release_freed_memory, row_slices
 
 WINDOW = 1024
 SHARD_TAILS = 1000
@@ -144,6 +144,7 @@ def packed_documents(docs: DataFrame, rank_file: str | os.PathLike, end_id: int
                 sequence += len(owner)
                 row += len(part)
         encoder.forget()
+        release_freed_memory()
 
     windows = written(docs.select(id_col, text_col).mapInArrow(
         cut, f"id {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, "
@@ -187,6 +188,8 @@ def packed_documents(docs: DataFrame, rank_file: str | os.PathLike, end_id: int
             done = [p for p in pieces if p[4] != sequence]
             pieces = done + list(in_powers_of_two(pieces[len(done):], sequence))
         yield emitted(pieces)
+        pieces.clear()
+        release_freed_memory()
 
     tails = windows.where("not full").select("id", "start", "ids", "doc_tokens", "likeness")
     # Copies can be a large part of all rows; their tails go to several partitions.

@@ -8,6 +8,7 @@ of two, repetitive texts that clash are easy to build, whatever the base.)
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -134,6 +135,14 @@ def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> Iterator[np.ndar
             yield np.zeros(0, dtype=_U)
 
 
+def release_freed_memory() -> None:
+    """Give freed memory back to the system; reused Python workers would keep it beside the executor's own."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)
+
+
 def row_slices(texts: pa.Array, most_bytes: int = 2 * BLOCK_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of about ``most_bytes`` of text, or as many list elements, each (one row at least)."""
     length = pc.list_value_length if pa.types.is_list(texts.type) else pc.binary_length
@@ -142,3 +151,4 @@ def row_slices(texts: pa.Array, most_bytes: int = 2 * BLOCK_BYTES) -> Iterator[p
     cuts = np.concatenate(([0], np.flatnonzero(part[1:] != part[:-1]) + 1, [len(texts)])) if len(texts) else [0]
     for a, b in zip(cuts[:-1], cuts[1:], strict=True):
         yield texts.slice(a, b - a)
+    release_freed_memory()
