@@ -56,7 +56,7 @@ def source_targets(sources: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS
 
 
 def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-          weight: Column | None = None, seed: int = 7, **targets) -> DataFrame:
+          weights: DataFrame | None = None, seed: int = 7, **targets) -> DataFrame:
     """How many words of each document a mix of all sources takes.
 
     Returns the id, source, ``size`` in words, the source's ``source_size`` and
@@ -66,15 +66,18 @@ def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sourc
     budget runs out gives only its first words, so each source meets its target
     to the word.
 
-    ``weight`` (positive; null counts as 1) is a document's chance against others
-    of its source.  The draw depends on seed, id and text alone: reruns agree, and
+    ``weights`` (id, ``weight``) gives documents their chance against others of their
+    source: a positive number, the largest if an id has several, 1 if it has none.  The draw depends on seed, id and text alone: reruns agree, and
     repeated rows are interchangeable.  The null source comes last; null texts have
     no words and are not taken; an empty table gives no rows.
     """
     drawn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)), 11)
-    chance = F.lit(1.0) if weight is None else F.coalesce(weight.cast("double"), F.lit(1.0))
     rows = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(text_col).alias("size"),
-                       (-F.log((drawn + 1) / F.lit(2.0 ** 53)) / chance).alias("key"))
+                       drawn.alias("drawn"), F.lit(1.0).alias("weight"))
+    if weights is not None:  # joined to sizes, so that no text is shuffled
+        found = weights.groupBy(F.col(id_col).alias("id")).agg(F.max("weight").cast("double").alias("weight"))
+        rows = rows.drop("weight").join(found, "id", "left").fillna(1.0, ["weight"])
+    rows = rows.select("id", "source", "size", (-F.log((F.col("drawn") + 1) / F.lit(2.0 ** 53)) / F.col("weight")).alias("key"))
     ordered = with_running_totals(rows, ["source", "key", "id", "size"], {"before": F.col("size")})
     sources = source_targets(ordered.groupBy("source").agg(F.sum("size").alias("source_size"),
                                                            F.min("before").alias("first")), **targets).alias("s")

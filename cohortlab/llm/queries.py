@@ -26,9 +26,8 @@ GOOD_QUALITY, TOXIC = 0.7, 0.3
 #: Columns of the documents table that the quality model uses beside the text.
 QUALITY_METADATA = ("n_chars",)
 NEAR_PERCENT = 85
-#: Chance of a document in the mix by its quality label; a document without one counts as 2.
-MIX_WEIGHTS = {0: 1.0, 1: 4.0}
-UNLABELLED_WEIGHT = 2.0
+#: Chance of a document in the mix by its quality label, against 1 for one without a label.
+GOOD_CHANCE, BAD_CHANCE = 2.0, 0.5
 #: The tamper drill changes one row in this many.
 TAMPERED = 7
 
@@ -145,11 +144,10 @@ def document_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words that a mix of all sources takes of each document; those labelled as good come first."""
-    labels = _table(spark, base_dir, "labels").groupBy("doc_id").agg(F.max("quality").alias("_label"))
-    weight = F.coalesce(*[F.when(F.col("_label") == label, w) for label, w in MIX_WEIGHTS.items()],
-                        F.lit(UNLABELLED_WEIGHT))
-    docs = _table(spark, base_dir, "documents").join(labels, "doc_id", "left")
-    return mixed(docs, weight=weight).select("doc_id", "size", "source_size", "target", "taken", "epochs")
+    chance = F.when(F.col("quality") == 1, GOOD_CHANCE).when(F.col("quality") == 0, BAD_CHANCE)
+    weights = _table(spark, base_dir, "labels").select("doc_id", chance.alias("weight"))
+    return mixed(_table(spark, base_dir, "documents"), weights=weights).select(
+        "doc_id", "size", "source_size", "target", "taken", "epochs")
 
 
 def document_source_divergence(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -120,7 +120,7 @@ def test_mix_meets_its_targets(spark, rows):
 def test_better_documents_are_taken_more_often(spark):
     docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("one two three").alias("text"),
                                     F.lit("a").alias("source"), (F.col("id") % 2 * 3 + 1).alias("weight"))
-    found = mixed(docs, weight=F.col("weight"), share=0.25).withColumn("good", F.col("doc_id") % 2 == 1)
+    found = mixed(docs, weights=docs.select("doc_id", "weight"), share=0.25).withColumn("good", F.col("doc_id") % 2 == 1)
     taken = {r.good: r.taken / 3 for r in found.groupBy("good").agg(F.sum("taken").alias("taken")).collect()}
     assert taken[True] + taken[False] == 1000
     # Chances 1 and 4: the sampled share solves (1 - s)**4 among the good where it is 1 - s among the others.
