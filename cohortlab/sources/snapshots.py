@@ -10,8 +10,10 @@ unioned by name.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections.abc import Iterator
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,26 +35,23 @@ def normalize_header(name: str, prefixes=STAT_PREFIXES, lower: bool = True) -> s
     return name.lower() if lower else name
 
 
-def list_files(spark: SparkSession, pattern: str) -> list[str]:
-    """Paths matching a glob, listed by Spark (works on any Hadoop file system)."""
-    files = spark.read.format("binaryFile").load(pattern).select("path")
-    return sorted(r.path for r in files.collect())
-
-
-def first_lines(spark: SparkSession, paths: list[str]) -> dict[str, str]:
-    """The first line (the header) of each file, read through the Hadoop file system API."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    out = {}
-    for p in paths:
-        path = jvm.org.apache.hadoop.fs.Path(p)
-        stream = path.getFileSystem(conf).open(path)
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        try:
-            out[p] = (reader.readLine() or "").lstrip("\ufeff")
-        finally:
-            reader.close()
-    return out
+def files_by_header(spark: SparkSession, pattern: str) -> dict[str, list[str]]:
+    """The files that match a glob, by their first line, which holds the column names.
+
+    Each file has a task of its own, which stops reading after the first line.
+    """
+    session = spark.newSession()  # its settings apply to this listing only
+    for name in ("maxPartitionBytes", "openCostInBytes"):
+        session.conf.set(f"spark.sql.files.{name}", str(1 << 60))
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+
+    def first_line(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from islice(batches, 1)
+
+    lines = session.read.text(pattern).select(F.col("_metadata.file_path").alias("file"), F.ltrim("value", F.lit("\ufeff")).alias("header"))
+    found = lines.mapInArrow(first_line, "file string, header string").groupBy("header").agg(
+        F.array_sort(F.collect_list("file")).alias("files"))
+    return {r["header"]: r["files"] for r in found.orderBy("header").collect()}
 
 
 def read_snapshot_tree(spark: SparkSession, root: str, table: str, types: dict[str, str],
@@ -65,14 +64,11 @@ def read_snapshot_tree(spark: SparkSession, root: str, table: str, types: dict[s
     dropped; null tokens become null; ``types`` maps normalised names to Spark
     SQL types (columns absent from it stay text, as do ``text_columns``).
     """
-    files = list_files(spark, f"{root.rstrip('/')}/*/{table}.csv")
-    if not files:
-        raise FileNotFoundError(f"no {table}.csv under {root}")
-    groups = defaultdict(list)
-    for path, header in first_lines(spark, files).items():
-        groups[header].append(path)
+    groups = files_by_header(spark, f"{root.rstrip('/')}/*/{table}.csv")
+    if not groups:
+        raise FileNotFoundError(f"no {table}.csv with a header under {root}")
     frames = []
-    for header, paths in groups.items():
+    for paths in groups.values():
         raw = spark.read.option("header", True).option("inferSchema", False) \
             .option("nullValue", None).option("emptyValue", "").csv(paths)
         renamed = {c: normalize_header(c) for c in raw.columns}

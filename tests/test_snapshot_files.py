@@ -1,6 +1,8 @@
 import os
 
-from cohortlab.sources.snapshots import transcode_files
+import pytest
+
+from cohortlab.sources.snapshots import read_snapshot_tree, transcode_files
 
 
 def test_rewritten_text_equals_its_source(spark, scratch_dir):
@@ -26,3 +28,19 @@ def test_rewritten_text_equals_its_source(spark, scratch_dir):
         part, = (n for n in os.listdir(folder) if n.startswith("part-"))
         with open(f"{folder}/{part}", encoding="utf-8", newline="") as f:
             assert f.read() == texts[year][1]
+
+
+def test_files_with_different_headers_are_one_table(spark, scratch_dir):
+    # Rows made up for the test.
+    texts = {2101: "\ufeffPlayer_ID,Grade\n" + "".join(f"{i},{i % 90}\n" for i in range(200_000)),
+             2102: "Grade,Player_ID,Note\r\n7,1,None\r\nx,2,late\r\n", 2103: "Player_ID,Grade\n5,50\n", 2104: ""}
+    for year, text in texts.items():
+        os.makedirs(f"{scratch_dir}/{year}")
+        with open(f"{scratch_dir}/{year}/names.csv", "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+    found = read_snapshot_tree(spark, scratch_dir, "names", {"player_id": "long", "grade": "int", "year": "int"})
+    assert {r.year: r["count"] for r in found.groupBy("year").count().collect()} == {2101: 200_000, 2102: 2, 2103: 1}
+    late = found.where("year > 2101").select("year", "player_id", "grade", "note").collect()
+    assert {tuple(r) for r in late} == {(2102, 1, 7, None), (2102, 2, None, "late"), (2103, 5, 50, None)}
+    with pytest.raises(Exception, match="other"):
+        read_snapshot_tree(spark, scratch_dir, "other", {})
