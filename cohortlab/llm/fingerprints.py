@@ -22,6 +22,8 @@ from cohortlab.llm.words import row_slices, shingle_sets
 
 SIZE = 256
 _BITS = 48
+#: Small ranges of ids that each part of the ordered texts is made of.
+PARTS_OF_RANGE = 16
 
 
 def sketches(texts: pa.Array, size: int = SIZE) -> list[np.ndarray]:
@@ -97,28 +99,55 @@ def merged_fingerprints(parts: DataFrame, by: str, column: str = "fingerprint")
         f"g.{by}", F.coalesce(f"l.{column}", F.lit("")).alias(column))
 
 
+def _cuts(keyed: DataFrame, ranges: int) -> list[tuple[int, int]]:
+    """First and last key of each of about ``ranges`` parts with as many bytes of text, in order.
+
+    The keys are first cut into many small ranges of equal row counts, which
+    are then joined by their bytes, so long texts don't pile up in one part.
+    """
+    small = ranges * PARTS_OF_RANGE
+    bounds = keyed.agg(F.percentile_approx("key", [i / small for i in range(1, small)], 10_000)).first()[0]
+    bounds = np.unique(np.array(bounds or [], dtype=np.int64))
+
+    @F.arrow_udf("int")
+    def place(keys: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(bounds, keys.to_numpy()).astype(np.int32))
+
+    rows = (keyed.groupBy(place("key").alias("place"))
+            .agg(F.min("key"), F.max("key"), F.sum(F.octet_length("text") + 64)).orderBy("place").collect())
+    if not rows:
+        return []
+    middle = np.cumsum([r[3] for r in rows]) - np.array([r[3] for r in rows]) / 2
+    part = (middle * ranges / max(1, sum(r[3] for r in rows))).astype(int)
+    starts = np.flatnonzero(np.diff(part, prepend=-1)).tolist()
+    return [(rows[i][1], rows[j - 1][2]) for i, j in zip(starts, [*starts[1:], len(rows)], strict=True)]
+
+
 def _with_next_rows(docs: DataFrame, ranges: int) -> DataFrame:
     """(part, key, text, extra) sorted within partitions; each part ends with the first row of the next.
 
     So each row's successor in id order lies beside it, and no order over all
     rows is needed in one place.
     """
-    keyed = docs.select(F.coalesce(F.col("id"), F.lit(-(1 << 63))).alias("key"), "id",
-                        F.coalesce("text", F.lit("")).alias("text"))
-    cuts = keyed.agg(F.percentile_approx("key", [i / ranges for i in range(1, ranges)] or [0.5], 10_000)).first()[0]
-    cuts = sorted(set(cuts or []))
-    part = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda c: c < F.col("key"))) if cuts else F.lit(0)
-    keyed = keyed.withColumn("part", part)
-    firsts = sorted(tuple(r) for r in keyed.groupBy("part").agg(F.min("key")).collect())
-    if not firsts:
-        return keyed.select("part", "id", "key", "text", F.lit(False).alias("extra"))
+    text = F.coalesce("text", F.lit(""))
+    no_id = F.lit(-(1 << 63)) + F.pmod(F.xxhash64(text), F.lit(1 << 40))
+    keyed = docs.select(F.coalesce("id", no_id).alias("key"), "id", text.alias("text"))
+    parts = _cuts(keyed, ranges)
+    if not parts:
+        return keyed.select(F.lit(0).alias("part"), "id", "key", "text", F.lit(False).alias("extra"))
+    lasts = np.array([last for _, last in parts[:-1]], dtype=np.int64)
+
+    @F.arrow_udf("int")
+    def part_of(keys: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(lasts, keys.to_numpy()).astype(np.int32))
+
     before = keyed.sparkSession.createDataFrame(
-        [(firsts[i - 1][0], key) for i, (_, key) in enumerate(firsts)], "part int, key long")
-    extra = (keyed.drop("part").join(F.broadcast(before), "key").groupBy("part", "key")
+        [((i or len(parts)) - 1, first) for i, (first, _) in enumerate(parts)], "part int, key long")
+    extra = (keyed.join(F.broadcast(before), "key").groupBy("part", "key")  # one row per part
              .agg(F.min("text").alias("text"), F.min("id").alias("id")))
-    return (keyed.select("part", "id", "key", "text", F.lit(False).alias("extra"))
+    return (keyed.select(part_of("key").alias("part"), "id", "key", "text", F.lit(False).alias("extra"))
             .union(extra.select("part", "id", "key", "text", F.lit(True)))
-            .repartition(len(firsts), "part").sortWithinPartitions("part", "extra", "key", "text"))
+            .repartitionById(len(parts), "part").sortWithinPartitions("part", "extra", "key", "text"))
 
 
 def edited_likeness(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -130,8 +159,9 @@ def edited_likeness(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     followed by the first.  Returns the id, n_chars, edited_sha256, both
     fingerprints, and the resemblance to the edited and to the next text.
 
-    Null texts count as empty; rows without an id come first; rows with the
-    same id follow each other in the order of their texts.  A single row is its
+    Null texts count as empty; rows without an id come first, in an order set by
+    their texts' hashes (ids within 2**40 of the smallest 64-bit number may lie
+    among them); rows with the same id follow each other in the order of their texts.  A single row is its
     own successor.
     """
     ranges = ranges or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))

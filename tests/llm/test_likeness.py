@@ -117,6 +117,18 @@ def test_fingerprints_of_an_edit(spark):
     assert one.count() == 1 and fingerprints.edited_likeness(docs.limit(0)).count() == 0
 
 
+def test_parts_of_the_ordered_texts_have_like_sizes(spark):
+    # Texts of later ids are fifty times as long, and a third of the rows has no id.
+    docs = spark.range(3000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("id"),
+                                    F.repeat(F.concat(F.col("id").cast("string"), F.lit(" ")),
+                                             F.when(F.col("id") > 2000, 100).otherwise(2)).alias("text"))
+    rows = fingerprints._with_next_rows(docs, 6)
+    sizes = rows.where("not extra").groupBy(F.spark_partition_id()).agg(F.sum(F.length("text")), F.count("*")).collect()
+    assert len(sizes) >= 5 and sum(r[2] for r in sizes) == 3000
+    assert max(r[1] for r in sizes) < 2 * sum(r[1] for r in sizes) / len(sizes)
+    assert fingerprints.edited_likeness(docs, "id", ranges=6).count() == 3000
+
+
 def test_fingerprints_merge_and_estimate(spark):
     parts = [" ".join(f"t{i}" for i in range(a, b)) for a, b in ((0, 3000), (1000, 4000))]
     docs = spark.createDataFrame([("a", parts[0]), ("a", parts[1]), ("b", None)], "name string, text string")
