@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.llm.storage import written
-from cohortlab.llm.words import LOWER, mix, row_slices, spans_of_hashes, text_bytes, word_spans
+from cohortlab.llm.words import LOWER, distinct, mix, row_slices, spans_of_hashes, text_bytes, word_spans
 
 DEPTH = 5
 BLOCK_TEXT = 16 << 20
@@ -161,18 +161,18 @@ def _questions(texts: pa.ChunkedArray, shards: int, trained: pa.ChunkedArray | N
             row += len(part)
             for k, (values, offsets) in enumerate(((strings, ends), (words, rows))):
                 if learnt is None:
-                    keys[k].append(np.unique(values))
+                    keys[k].append(distinct(values))
                     continue
                 use = np.repeat(learnt, np.diff(offsets))
                 found, times = np.unique(values[use], return_counts=True)
-                other = np.unique(values[~use])
+                other = distinct(values[~use])
                 keys[k].extend((found, other))
                 counts[k].extend((times, np.zeros(len(other), np.int64)))
     out = []
     for k in (0, 1):
         flat = np.concatenate([np.zeros(0, _U), *keys[k]])
         if trained is None:
-            found, times = np.unique(flat), None
+            found, times = distinct(flat), None
         else:
             found, at = np.unique(flat, return_inverse=True)
             times = np.bincount(at, np.concatenate([np.zeros(0), *counts[k]]), minlength=len(found)).astype(np.uint32)
@@ -298,8 +298,7 @@ def text_scores(docs: DataFrame, trained: Column, id_col: str = "doc_id", text_c
             row = 0
             for part in row_slices(chunk.column("text"), SLICE_TEXT):
                 own, at, own_words, rows = byte_strings(part)
-                found, place = np.unique(own, return_inverse=True)
-                score = np.add.reduceat(logs[np.searchsorted(strings, found)][place], at[:-1])
+                score = np.add.reduceat(logs[np.searchsorted(strings, own)], at[:-1])
                 times = counts[np.searchsorted(words, own_words)]
                 sums = np.concatenate(([0], np.cumsum(np.log10(times + smoothing) - whole)))[rows]
                 seen = np.concatenate(([0], np.cumsum(times > 0)))[rows]

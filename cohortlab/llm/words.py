@@ -110,6 +110,12 @@ def word_hashes(texts: pa.Array, between: np.ndarray = _SPACE) -> tuple[np.ndarr
     return spans_of_hashes(data, starts, ends, LOWER), rows
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; for millions of 64-bit numbers a sort beats the hash table of ``np.unique``."""
+    values = np.sort(values)
+    return values[np.concatenate(([True], values[1:] != values[:-1]))] if len(values) else values
+
+
 def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
     """Sorted distinct shingle hashes of each text.
 
@@ -123,8 +129,7 @@ def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> Iterator[np.ndar
     joined = mix(joined)
     for a, b in zip(rows[:-1].tolist(), rows[1:].tolist(), strict=True):
         if b - a >= size:
-            values = np.sort(joined[a:b - size + 1])
-            yield values[np.concatenate(([True], values[1:] != values[:-1]))]
+            yield distinct(joined[a:b - size + 1])
         elif b > a:
             whole = _U(b - a)
             with np.errstate(over="ignore"):
