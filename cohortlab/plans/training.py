@@ -59,9 +59,24 @@ def feature_roles(store: DataFrame, exclude=tuple(presets.DEFAULT_ABLATION_EXCLU
     return numeric, categorical
 
 
-def split_store(spark: SparkSession, base_dir: str, buffer: int, test_share: float) -> DataFrame:
-    """Feature store rows with skill masks applied and a chronological split column."""
+def with_draft_context(spark: SparkSession, base_dir: str, rows: DataFrame, team: int) -> DataFrame:
+    """Add two kinds of features: the depth-chart position in the draft year, and how well ``team``'s staff scouted then."""
+    positions = load(spark, base_dir, "player_info", ["position"]).withColumnRenamed("position", "entry_position")
+    staff = feat.staff_context(load(spark, base_dir, "staff")).where(F.col("team") == team).drop("team")
+    # One team's staff has one row per period.
+    joined = rows.join(positions, KEYS, "left").join(F.broadcast(staff), "year", "left")
+    added = {"entry_position": F.col("entry_position"), **{c: F.coalesce(c, F.lit(0)) for c in presets.STAFF_ROLES}}
+    return joined.withColumns({c: v.alias(c, metadata={"role": "feature"}) for c, v in added.items()})
+
+
+def split_store(spark: SparkSession, base_dir: str, buffer: int, test_share: float, team: int | None = None) -> DataFrame:
+    """Feature store rows with skill masks applied and a chronological split column.
+
+    With ``team``, they also have the features of ``with_draft_context``.
+    """
     store = datasets.feature_store(spark, base_dir)
+    if team is not None:
+        store = with_draft_context(spark, base_dir, store, team)
     masked = feat.group_feature_mask(store)
     bounds = split_bounds(load(spark, base_dir, "rookies", []), buffer, test_share)
     return assign_split(masked, bounds)
@@ -73,6 +88,11 @@ def model_key(spark: SparkSession, base_dir: str, settings: dict) -> str:
     return hashlib.sha256(json.dumps(payload, sort_keys=True, default=str).encode()).hexdigest()[:20]
 
 
+def _context_settings(spark: SparkSession, base_dir: str, team: int | None) -> dict:
+    """What names a model beside its usual settings when it learns from a team's context."""
+    return {} if team is None else {"team": team, "staff": datasets.data_identity(spark, base_dir, ["staff"])}
+
+
 class ModelRun:
     """A saved model: pipeline, metadata (contract, calibrator, threshold) and OOF rows."""
 
@@ -118,21 +138,23 @@ def _best_rounds(per_fold: DataFrame, best: list) -> DataFrame:
 
 def train_classifier(spark: SparkSession, base_dir: str, root: str | None = None,
                      params: dict | None = None, k: int = 5, seed: int = presets.DEFAULT_SEED,
-                     floor: float = presets.DEFAULT_RECALL_FLOOR, exclude=None) -> ModelRun:
+                     floor: float = presets.DEFAULT_RECALL_FLOOR, exclude=None, team: int | None = None) -> ModelRun:
     """Out-of-fold success probabilities, beta calibration, threshold and a refit on all
     training rows; saved and reused by key.
 
     Each fold keeps the rounds that serve its held-out rows best, and the refit has their mean.
+    ``team`` adds features (see ``split_store``).
     """
     exclude = tuple(presets.DEFAULT_ABLATION_EXCLUDE if exclude is None else exclude)
     settings = {"role": "classifier", "params": dict(models.CLASSIFIER_DEFAULTS, **(params or {})), "k": k,
-                "seed": seed, "floor": floor, "exclude": list(exclude), "split": MODEL_SPLIT, "rounds": "best of all"}
+                "seed": seed, "floor": floor, "exclude": list(exclude), "split": MODEL_SPLIT, "rounds": "best of all",
+                **_context_settings(spark, base_dir, team)}
     root = (root or storage_root(spark) + "/models").rstrip("/")
     run = ModelRun(spark, f"{root}/classifier-{model_key(spark, base_dir, settings)}")
     if run.exists:
         return run
     ensure_checkpoint_dir(spark)
-    rows = split_store(spark, base_dir, **MODEL_SPLIT).where(F.col("split") == "train")
+    rows = split_store(spark, base_dir, **MODEL_SPLIT, team=team).where(F.col("split") == "train")
     numeric, categorical = feature_roles(rows, exclude)
     frame = models.model_frame(rows.withColumn("label", F.col("cleared_sieve").cast("double")),
                                numeric, categorical, keep=KEYS + ["label"])
@@ -203,27 +225,28 @@ def value_learner(loss: str, linear: bool, numeric: list[str], categorical: list
 def train_regressor(spark: SparkSession, base_dir: str, root: str | None = None,
                     params: dict | None = None, k: int = 5, seed: int = presets.DEFAULT_SEED,
                     exclude=None, loss: str = "squared", linear: bool = False,
-                    outcome: str = "composite_value") -> ModelRun:
+                    outcome: str = "composite_value", team: int | None = None) -> ModelRun:
     """Out-of-fold value predictions for training successes and a refit.
 
     The ``squared`` loss is fitted on log1p of the value; ``tweedie`` and
     ``poisson`` are fitted on the value itself.  With ``linear``, the model is a
     generalised linear one of the ``tweedie`` or ``gamma`` family; gamma learns
     from positive values only.  ``outcome`` is what to predict (see
-    ``with_value_target``); features never include any outcome.
+    ``with_value_target``); features never include any outcome.  ``team`` adds
+    features (see ``split_store``).
     """
     exclude = tuple(presets.DEFAULT_ABLATION_EXCLUDE if exclude is None else exclude)
     target = "value" if linear or loss != "squared" else "log1p"
     missing = 0.0 if linear else models.MISSING
     settings = {"role": "regressor", "params": params or {} if linear else dict(models.REGRESSOR_DEFAULTS, **(params or {})),
                 "k": k, "seed": seed, "loss": loss, "linear": linear, "outcome": outcome, "exclude": list(exclude),
-                "split": MODEL_SPLIT, "target": target, "rounds": "best of all"}
+                "split": MODEL_SPLIT, "target": target, "rounds": "best of all", **_context_settings(spark, base_dir, team)}
     root = (root or storage_root(spark) + "/models").rstrip("/")
     run = ModelRun(spark, f"{root}/regressor-{model_key(spark, base_dir, settings)}")
     if run.exists:
         return run
     ensure_checkpoint_dir(spark)
-    rows = split_store(spark, base_dir, **MODEL_SPLIT) \
+    rows = split_store(spark, base_dir, **MODEL_SPLIT, team=team) \
         .where((F.col("split") == "train") & (F.col("cleared_sieve") == 1))
     numeric, categorical = feature_roles(rows, exclude)
     label = F.log1p(F.greatest("value", F.lit(0.0))) if target == "log1p" else F.greatest("value", F.lit(0.0))

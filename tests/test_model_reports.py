@@ -103,6 +103,24 @@ def test_board_ranks_held_out_classes(spark, sf001, scratch_dir):
         model_reports.scored_board(model_reports.test_classes(spark, sf001), missing, missing)
 
 
+def test_policies_differ_in_their_features_only(spark, sf0001, scratch_dir):
+    rows = model_reports.feature_policy_comparison(spark, sf0001, params=SMALL, k=2, out_dir=scratch_dir + "/out").collect()
+    truth = {(r.player_id, r.year): r.composite_value for r in model_reports.test_classes(spark, sf0001).collect()}
+    used = {}
+    for policy, exclude in model_reports.FEATURE_POLICIES.items():
+        own = [r for r in rows if r.policy == policy]
+        assert len(own) == len(truth) and {(r.player_id, r.year): r.actual_value for r in own} == truth
+        assert all(0 <= r.probability <= 1 and r.complete_prediction >= 0 for r in own)
+        run = training.train_classifier(spark, sf0001, params=SMALL, k=2, exclude=exclude, team=1)  # saved by the comparison
+        used[policy] = set(run.contract().columns)
+    assert used["college"] - used["default"] == {"college"}
+    assert used["scout"] - used["default"] == {"scout_hc", "scout_oc", "scout_dc", "scout_asst"}
+    assert {c[:6] for c in used["delta"] - used["default"]} == {"delta_"}
+    assert used["default"] - used["group_only"] == {"entry_position"} and "position_group" in used["group_only"]
+    measures = spark.read.option("header", True).csv(scratch_dir + "/out").collect()
+    assert {m.policy for m in measures} == set(used) and all(0 <= float(m.ndcg) <= 1 for m in measures)
+
+
 def test_search_resumes_and_keeps_equal_trials_apart(spark, sf0001, scratch_dir, monkeypatch):
     space = {"maxIter": ("choice", [2]), "maxDepth": ("choice", [2])}
     calls, train = [], training.train_regressor
