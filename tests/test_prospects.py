@@ -1,6 +1,8 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cohortlab.operators.neighbours import nearest_rows
 from cohortlab.plans import prospects, training
 from tests.oracle import assert_same
 
@@ -21,6 +23,32 @@ def test_nearest_needs_shared_measures_and_breaks_ties_by_id(spark):
     assert prospects.nearest(new, old.limit(0), ["a", "b"]).count() == 0
 
 
+def test_pairs_are_compared_without_being_stored(spark):
+    schema = "player_id long, year int, position_group string, a double"
+    rows = spark.createDataFrame([(i, 1, "QB", float(i)) for i in range(20)], schema)
+    found = prospects.nearest(rows, rows, ["a"], k=1, least=1)
+    assert found.count() == 20
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("step", [0.001, 1])
+def test_nearest_rows_equal_those_of_all_pairs(step):
+    random = np.random.default_rng(3)
+    asked, dealt = (np.round(random.normal(size=(n, 5)) / step) * step for n in (300, 6000))
+    for side in (asked, dealt):
+        side[random.random(side.shape) < 0.3] = np.nan
+    gaps = asked[:, None] - dealt[None]
+    shared = (~np.isnan(gaps)).sum(axis=2)
+    distance = np.round(np.sqrt(np.nansum(gaps ** 2, axis=2) / np.maximum(shared, 1)), 9)
+    distance[shared < 3] = np.inf
+    best = np.argsort(distance, axis=1, kind="stable")[:, :4]
+    usable = np.isfinite(np.take_along_axis(distance, best, 1))
+    i, j, found = nearest_rows(asked, dealt, k=4, least=3)
+    assert i.tolist() == np.repeat(np.arange(300), usable.sum(axis=1)).tolist()
+    assert j.tolist() == best[usable].tolist()
+    assert np.allclose(found, np.take_along_axis(distance, best, 1)[usable], atol=1e-9)
+
+
 def test_ranges_fall_back_to_larger_groups(spark):
     past = spark.range(1, 101).select(F.when(F.col("id") <= 80, "QB").otherwise("K").alias("position_group"),
                                       F.lit(55).alias("grade"), F.col("id").cast("double").alias("composite_value"))
