@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from cohortlab.plans import datasets
 from tests.oracle import assert_same
@@ -28,3 +29,21 @@ def test_store_is_reused_and_roles_are_kept(spark, sf0001, scratch_dir):
     assert "dash_z" in rebuilt.columns and "mean_speed_outside" in rebuilt.columns
     other = datasets.feature_store(spark, sf0001, scratch_dir, threshold=0.5)
     assert set(other.inputFiles()) != paths
+
+
+def test_store_reads_the_scouting_reports_once(spark, sf0001, capsys):
+    datasets.feature_table(spark, sf0001).explain()
+    scans = [line for line in capsys.readouterr().out.splitlines() if "FileScan" in line]
+    assert sum("low_screen_passes" in line for line in scans) == 1
+
+
+def test_a_report_with_one_inverted_range_is_left_out(spark, sf0001):
+    from cohortlab.plans.features import clean_scouting
+    reports = datasets.load_inputs(spark, sf0001)["draft_scouting"]
+    known = reports.where("low_accuracy is not null").limit(3).cache()
+    ids = sorted(r.player_id for r in known.collect())
+    changed = known.withColumn("high_accuracy", F.when(F.col("player_id") == ids[0], F.col("low_accuracy") - 1)
+                               .when(F.col("player_id") == ids[1], F.lit(None)).otherwise(F.col("high_accuracy")))
+    want = {r.player_id for r in clean_scouting(known).collect()} - {ids[0]}
+    assert {r.player_id for r in clean_scouting(changed).collect()} == want
+    assert clean_scouting(changed).columns == changed.columns

@@ -42,3 +42,13 @@ def test_latest_row_keeps_null_values(spark):
                                "player_id long, year smallint, position_group string")
     row = latest_row(df, "player_id", "year", ["position_group"]).collect()[0]
     assert row.year == 2002 and row.position_group is None
+
+
+def test_latest_and_earliest_numbers_need_no_sort(spark, capsys):
+    from cohortlab.operators.outcomes import earliest_row, latest_row
+    df = spark.createDataFrame([(1, 2001, 5, 7), (1, 2002, None, 9), (1, 2002, None, 9)], "player_id long, year smallint, a int, b int")
+    for step, want in ((latest_row, (1, 2002, None, 9)), (earliest_row, (1, 2001, 5, 7))):
+        found = step(df, "player_id", "year", ["a", "b"])
+        assert [tuple(r) for r in found.collect()] == [want]
+        found.explain()
+    assert "Sort" not in capsys.readouterr().out
