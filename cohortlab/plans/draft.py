@@ -10,6 +10,7 @@ from cohortlab.operators import outcomes
 from cohortlab.plans import datasets
 from cohortlab.plans.datasets import TARGETS_SQL
 from cohortlab.plans.features import assign_split, split_bounds
+from cohortlab.session import ensure_checkpoint_dir
 from cohortlab.sources.tables import load
 
 
@@ -18,7 +19,8 @@ def drafted_entrants(spark: SparkSession, base_dir: str) -> DataFrame:
     store = datasets.feature_store(spark, base_dir).select("player_id", "year", "surplus", "cleared_sieve")
     mature = assign_split(store, split_bounds(load(spark, base_dir, "rookies", []))).where("split != 'excluded'")
     columns = ["drafted_position", "drafted_by"]
-    first = outcomes.earliest_row(load(spark, base_dir, "player_info", columns), "player_id", "year", columns)
+    info = load(spark, base_dir, "player_info", ["player_id", "year", *columns], dedupe=False)  # copies don't matter here
+    first = outcomes.earliest_row(info, "player_id", "year", columns)
     return mature.join(first.drop("year"), "player_id").where("drafted_position > 0")
 
 
@@ -28,9 +30,10 @@ def fit_pick_values(entrants: DataFrame) -> DataFrame:
     The value never rises from one position to the next and lies as close to the
     mean surplus as that allows, weighted by picks.  It is fitted on one row per position.
     """
+    ensure_checkpoint_dir(entrants.sparkSession)
     means = entrants.groupBy("drafted_position").agg(
         F.count("*").alias("picks"), F.avg("surplus").alias("mean_surplus"),
-        (F.avg("cleared_sieve") * 100).alias("success_pct"))
+        (F.avg("cleared_sieve") * 100).alias("success_pct")).checkpoint()  # few rows, read several times
     rows = means.withColumns({"__place": F.col("drafted_position").cast("double"), "__weight": F.col("picks").cast("double")})
     if rows.isEmpty():
         return means.withColumn("pick_value", F.lit(None).cast("double"))

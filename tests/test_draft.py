@@ -19,6 +19,19 @@ def test_pick_values_pool_rising_means(spark):
     assert draft.fit_pick_values(entrants.limit(0)).count() == 0
 
 
+def test_entrants_are_read_once_for_the_curve(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(position):
+        reads.add(1)
+        return position
+
+    entrants = spark.range(1, 21).select(F.udf(counted, "int")("id").alias("drafted_position"),
+                                         (20.0 - F.col("id")).alias("surplus"), F.lit(1).alias("cleared_sieve"))
+    assert draft.fit_pick_values(entrants).count() == 20
+    assert reads.value == 20
+
+
 def test_gains_cancel_out(spark, sf001):
     total = draft.team_draft_returns(spark, sf001).agg(F.sum("gain"), F.sum("picks")).first()
     assert abs(total[0]) < 1e-6
