@@ -78,6 +78,22 @@ def test_refresh_version_equals_build_as_of(spark, sf0001, scratch_dir):
     assert 0 < log.where(F.col("as_of") == 2140).count() < full.count()
 
 
+def test_first_refresh_reads_ratings_once_and_equals_a_build(spark, sf0001, scratch_dir):
+    from cohortlab.streaming.incremental import feature_store_refresh
+    tables, reads = datasets.load_inputs(spark, sf0001), spark.sparkContext.accumulator(0)
+    ratings = tables["ratings"]
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    got = feature_store_refresh(spark, tables | {"ratings": ratings.mapInPandas(counted, ratings.schema)}, scratch_dir + "/first")
+    assert reads.value == ratings.count()
+    cols = ["player_id", "year", F.round("peak_overall", 9), F.round("surplus", 9), "career_games_played", "cleared_sieve"]
+    assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, datasets.feature_table_from(tables).select(*cols).collect()))
+
+
 def test_upsert_catch_up_equals_period_by_period(spark, sf0001, scratch_dir):
     from cohortlab.streaming.incremental import career_outcome_upsert
     info = load(spark, sf0001, "player_info")
