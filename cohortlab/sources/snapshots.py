@@ -10,13 +10,11 @@ unioned by name.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from itertools import islice
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlab.session import run_concurrently
 from cohortlab.sources.tables import gathered
 
 NULL_TOKENS = ("", "null", "None", "N/A")
@@ -38,20 +36,16 @@ def normalize_header(name: str, prefixes=STAT_PREFIXES, lower: bool = True) -> s
 def files_by_header(spark: SparkSession, pattern: str) -> dict[str, list[str]]:
     """The files that match a glob, by their first line, which holds the column names.
 
-    Each file has a task of its own, which stops reading after the first line.
+    Each file has a small job of its own, which stops reading after the first
+    line however long the file is; the jobs run at once.
     """
-    session = spark.newSession()  # its settings apply to this listing only
-    for name in ("maxPartitionBytes", "openCostInBytes"):
-        session.conf.set(f"spark.sql.files.{name}", str(1 << 60))
-    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
-
-    def first_line(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from islice(batches, 1)
-
-    lines = session.read.text(pattern).select(F.col("_metadata.file_path").alias("file"), F.ltrim("value", F.lit("\ufeff")).alias("header"))
-    found = lines.mapInArrow(first_line, "file string, header string").groupBy("header").agg(
-        F.array_sort(F.collect_list("file")).alias("files"))
-    return {r["header"]: r["files"] for r in found.orderBy("header").collect()}
+    files = [r["path"] for r in spark.read.format("binaryFile").load(pattern).select("path").collect()]
+    firsts = run_concurrently(spark, [
+        lambda f=file: spark.read.text(f).select(F.ltrim("value", F.lit("\ufeff")).alias("header")).first() for file in files])
+    found: dict[str, list[str]] = {}
+    for header, file in sorted((first["header"], file) for first, file in zip(firsts, files) if first):
+        found.setdefault(header, []).append(file)
+    return found
 
 
 def read_snapshot_tree(spark: SparkSession, root: str, table: str, types: dict[str, str],

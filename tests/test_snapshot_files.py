@@ -1,8 +1,10 @@
+import gzip
 import os
+from pathlib import Path
 
 import pytest
 
-from cohortlab.sources.snapshots import read_snapshot_tree, transcode_files
+from cohortlab.sources.snapshots import files_by_header, read_snapshot_tree, transcode_files
 
 
 def test_rewritten_text_equals_its_source(spark, scratch_dir):
@@ -44,3 +46,13 @@ def test_files_with_different_headers_are_one_table(spark, scratch_dir):
     assert {tuple(r) for r in late} == {(2102, 1, 7, None), (2102, 2, None, "late"), (2103, 5, 50, None)}
     with pytest.raises(Exception, match="other"):
         read_snapshot_tree(spark, scratch_dir, "other", {})
+
+
+def test_headers_are_read_without_the_rest_of_the_file(spark, scratch_dir):
+    # Made up for this test: a compressed file that was cut off, so reading it to its end fails.
+    packed = gzip.compress(b"player_id,team\n" + b"".join(b"%d,%d\n" % (i, i * 7919 % 10007) for i in range(1_000_000)))
+    folder = Path(scratch_dir, "2101")
+    folder.mkdir()
+    (folder / "records.csv.gz").write_bytes(packed[:len(packed) // 2])
+    found = files_by_header(spark, f"{scratch_dir}/*/records.csv.gz")
+    assert [(header, len(files)) for header, files in found.items()] == [("player_id,team", 1)]
